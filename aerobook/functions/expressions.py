@@ -54,11 +54,11 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 def json_int(text) -> Column:
     """Integer from a JSON field read as text: ``7`` and ``"7"`` both give 7.
 
-    Anything but an optional minus and digits gives null; so does a value
-    outside the 64-bit range.
+    Anything but an optional minus and digits (spaces included) gives null;
+    so does a value outside the 64-bit range.
     """
-    t = F.trim(_col(text))
-    return F.when(t.rlike(INTEGER_TEXT), F.try_cast(t, "bigint"))
+    t = _col(text)
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def stamp_date(as_of=None) -> Column:

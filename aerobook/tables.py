@@ -18,10 +18,12 @@ class Tables:
     snapshot to the following job without rereading anything.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, frames: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, frames: dict | None = None,
+                 paths: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
+        self.paths = dict(paths or {})
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Tables | str") -> "Tables":
@@ -49,7 +51,9 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        paths = dict(self.paths)
+        paths.update({k: None for k in frames})  # replaced frames have no stored location
+        return Tables(self.spark, self.root, merged, paths)
 
     def rows(self, name: str, *columns: str, by: str | None = None) -> DataFrame:
         """Distinct rows of a table, projected on ``columns`` (all when empty).
