@@ -3,16 +3,22 @@
 A global ``row_number()`` moves every row into one task. Instead, rows are
 range-partitioned on the ordering key and sorted within each range; inside
 a range, ``monotonically_increasing_id`` counts rows consecutively from the
-range's base. The per-range counts (one small row per range) give each
-range its offset. The result is deterministic for a unique ordering key, so
-a retried task reproduces the same ids.
+range's base. The ranged rows are checkpointed to the shared checkpoint
+folder, so counting them and numbering them read the same materialised
+rows. The per-range counts (one number per range, bounded by the number of
+partitions) give each range its offset. For a unique ordering key the
+result is deterministic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.session import shared_root
+
 _ROW_BITS = 33  # low bits of monotonically_increasing_id: row position in a partition
 
 
@@ -23,15 +29,17 @@ def assign_ids(df: DataFrame, order_by: list[str], id_column: str, start: Column
     ``order_by`` must identify rows uniquely. ``start`` may be a literal or
     a scalar column such as the largest existing id.
     """
+    shared_root(df.sparkSession)
     ranged = (df.repartitionByRange(partitions, *order_by) if partitions
               else df.repartitionByRange(*order_by)).sortWithinPartitions(*order_by)
     mid = F.monotonically_increasing_id()
     located = ranged.select("*", mid.alias("_mid")).select(
         "*", F.shiftright("_mid", _ROW_BITS).alias("_range"),
-        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_pos"))
-    sizes = located.groupBy("_range").agg(F.count("*").alias("_n"))
-    offsets = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
+        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_pos")).checkpoint()
+    sizes = sorted((r[0], r[1]) for r in located.groupBy("_range").count().collect())
+    offsets = dict(zip([k for k, _ in sizes], [0] + list(accumulate(n for _, n in sizes))[:-1]))
+    offset = (F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_range"))
+              if offsets else F.lit(0))
     base = start if isinstance(start, Column) else F.lit(start)
-    return (located.join(F.broadcast(offsets), "_range")
-            .withColumn(id_column, (base + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-            .drop("_mid", "_range", "_pos", "_offset"))
+    return (located.withColumn(id_column, (base + offset + F.col("_pos") + 1).cast("bigint"))
+            .drop("_mid", "_range", "_pos"))

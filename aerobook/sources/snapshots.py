@@ -42,9 +42,14 @@ class SnapshotWriter:
 
     def append(self, name: str, rows: DataFrame) -> str:
         """Add rows to a table: the new rows get their own folder."""
+        if name not in self.entries:
+            try:
+                self.entries[name] = table_paths(self.base, name)
+            except ValueError:
+                # The base rows live only in memory: store them once beside the new rows.
+                self.replace(name, self.base[name])
         path = f"{self.out}/{name}_appended.parquet"
         rows.select(*SPECS[name].column_names).write.mode("overwrite").parquet(path)
-        self.entries[name] = self.entries.get(name) or table_paths(self.base, name)
         self.entries[name] = self.entries[name] + [path]
         return path
 
