@@ -36,8 +36,14 @@ def _failed_rules(spec: TableSpec):
 
 
 def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """not_null, enum and length violations of one table, in one scan."""
-    return (df.select(F.col(spec.id_column).alias("row_id"), F.explode(_failed_rules(spec)).alias("v"))
+    """not_null, enum and length violations of one table, in one scan.
+
+    Rows breaking no rule, nearly all of them, are dropped by a plain filter
+    before the failed rules of the rest are listed.
+    """
+    broken = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in _row_rules(spec)])
+    return (df.where(broken)
+            .select(F.col(spec.id_column).alias("row_id"), F.explode(_failed_rules(spec)).alias("v"))
             .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "row_id"))
 
 

@@ -134,3 +134,11 @@ def test_risk_scores_are_probabilities_for_open_reservations(spark, sf01):
     assert scores.count() == open_count
     lo, hi = scores.agg(F.min("cancel_probability"), F.max("cancel_probability")).first()
     assert 0.0 <= lo <= hi <= 1.0
+
+
+def test_create_tables_makes_typed_empty_tables(spark, tmp_path):
+    from aerobook.sources.catalog import create_tables
+    names = create_tables(spark, "aerobook_catalog_test", str(tmp_path / "wh"))
+    assert len(names) == 8
+    ticket = spark.table("aerobook_catalog_test.ticket")
+    assert ticket.count() == 0 and ticket.schema == SPECS["ticket"].struct
