@@ -108,8 +108,16 @@ def rescheduled_flights(t: Tables, req: DataFrame) -> DataFrame:
 
 
 def _exists(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct().withColumn(flag, F.lit(True))
-    return (df.join(keys, df[column] == keys["_pk"], "left")
+    """Add boolean ``flag``: whether ``column`` names an existing parent row.
+
+    The distinct requested keys meet the parent in an inner join, where the
+    adaptive planner can broadcast the (usually small) key side and stream
+    the parent table past it; only the found keys return to the requests.
+    """
+    keys = df.select(F.col(column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    found = (parent.select(F.col(parent_key).alias("_pk")).join(keys, "_pk").distinct()
+             .withColumn(flag, F.lit(True)))
+    return (df.join(found, df[column] == found["_pk"], "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_pk"))
 
 

@@ -152,13 +152,13 @@ def approx_distinct_passengers_per_voyage(spark, source, lg_config_k: int = 14)
 
     One HyperLogLog sketch is built per flight, the flight sketches are
     unioned per voyage and only then estimated. Only sketches cross the
-    network, and repeated rows cannot change a distinct count. With
+    network, and repeated rows cannot change a distinct count. Null
+    customers are not counted, but their voyage still gets a row. With
     ``lg_config_k`` 14 the relative standard error is about 0.8%; small
     counts are exact in the sketch's list mode.
     """
     t = Tables.of(spark, source)
-    per_flight = (t.ticket.where(F.col("customer_id").isNotNull())
-                  .groupBy("flight_id")
+    per_flight = (t.ticket.groupBy("flight_id")
                   .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch")))
     return (per_flight.join(flights(t, "voyage_id"), "flight_id")
             .groupBy("voyage_id")
