@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerobook.functions.expressions import format_phone
+from aerobook.operators.joins import join_splitting_hot_keys
 from aerobook.session import shared_root
 from aerobook.tables import Tables
 
@@ -70,7 +71,8 @@ def passenger_identity_clusters(spark, source) -> DataFrame:
     form a bipartite graph; each round every key takes the smallest label of
     its customers and every customer the smallest label of its keys, until
     no label changes. No pair of customers is ever listed, so a passport
-    shared by very many records costs one row per record, not per pair. The
+    shared by very many records costs one row per record, not per pair, and
+    such a hot key's rows are joined against a broadcast of its label. The
     final label is the smallest customer_id of the cluster.
     """
     t = Tables.of(spark, source)
@@ -86,7 +88,7 @@ def passenger_identity_clusters(spark, source) -> DataFrame:
     while True:
         key_labels = (links.join(labels, "customer_id").groupBy("link")
                       .agg(F.min("label").alias("key_label")))
-        offered = (links.join(key_labels, "link").groupBy("customer_id")
+        offered = (join_splitting_hot_keys(links, key_labels, "link", "inner").groupBy("customer_id")
                    .agg(F.min("key_label").alias("offered")))
         updated = (labels.join(offered, "customer_id", "left")
                    .select("customer_id", F.least("label", F.coalesce("offered", "label")).alias("label"),

@@ -22,3 +22,38 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+# Rows a single key may hold before its rows are joined apart from the rest.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys split out; the dimension rows of these keys are broadcast.
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """Keys holding more than ``hot_rows`` rows of ``big``, most frequent first.
+
+    The count combines map-side, so it shuffles one row per key and task.
+    At most ``limit`` keys are returned, so the list the driver receives is
+    bounded.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_rows)
+    return [r[0] for r in counts.orderBy(F.desc("count")).limit(limit).collect()]
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                            hot_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """Join ``big`` to ``small`` (one row per key) on ``key``, joining hot keys apart.
+
+    Rows of keys that hold more than ``hot_rows`` rows of ``big`` are joined
+    against a broadcast of just those keys' rows of ``small`` (at most
+    ``limit`` rows), so they are never shuffled into one task; all other rows
+    take the ordinary join. ``how`` is ``inner`` or ``left``.
+    """
+    hot = hot_keys(big, key, hot_rows, limit)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

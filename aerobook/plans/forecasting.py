@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.operators.joins import join_splitting_hot_keys
 from aerobook.plans.common import flights
 from aerobook.tables import Tables
 
@@ -81,7 +82,7 @@ def reservation_features(t: Tables) -> DataFrame:
     for key in ("customer_id", "flight_id", "voyage_id"):
         stats = (rows.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.sum("label").alias(f"{key}_c"), F.count("*").alias(f"{key}_n")))
-        rows = rows.join(stats, key, "left")
+        rows = join_splitting_hot_keys(rows, stats, key, "left")
         # Leave the row's own label out, so a rate never sees the answer it predicts.
         c = F.coalesce(F.col(f"{key}_c"), F.lit(0.0)) - F.when(F.col(key).isNotNull(), F.col("label")).otherwise(0.0)
         n = F.coalesce(F.col(f"{key}_n"), F.lit(0)) - F.when(F.col(key).isNotNull(), F.lit(1)).otherwise(0)

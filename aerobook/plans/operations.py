@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerobook.operators.joins import bounded_broadcast
+from aerobook.operators.joins import HOT_KEY_ROWS, bounded_broadcast, join_splitting_hot_keys
 from aerobook.plans.common import aircraft_capacity, flights
 from aerobook.tables import Tables
 
@@ -115,15 +115,15 @@ WHERE f.flight_id NOT IN (SELECT flight_id FROM ticket WHERE NOT is_returned)
 """
 
 
-def flight_manifest(spark, source) -> DataFrame:
+def flight_manifest(spark, source, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every unreturned ticket of an existing flight with holder, seat and class.
 
     The class is that of the lowest-id seat range of the flown type holding
     the place. Picking it groups within the flight_id partitioning, so no
     extra shuffle is needed. The join to passengers is on customer_id, where
-    one block-booking account can hold a large share of tickets; the adaptive
-    planner broadcasts the passenger side when it is small and otherwise
-    splits the skewed partitions of the ticket side.
+    one block-booking account can hold a large share of tickets: customers
+    with more than ``hot_rows`` tickets are joined against a broadcast of
+    their own passenger rows, and the rest take the ordinary join.
     """
     t = Tables.of(spark, source)
     ranges = bounded_broadcast(t.aircraft_places.select(
@@ -137,7 +137,7 @@ def flight_manifest(spark, source) -> DataFrame:
                .groupBy("flight_id", "ticket_id", "departure_datetime", "place", "customer_id")
                .agg(F.min_by("service_class", "aircraft_places_id").alias("service_class")))
     people = t.rows("passenger", "customer_id", "surname", "firstname")
-    return (classed.join(people, "customer_id", "left")
+    return (join_splitting_hot_keys(classed, people, "customer_id", "left", hot_rows)
             .select("ticket_id", "flight_id", "departure_datetime", "place", "customer_id",
                     "surname", "firstname", "service_class"))
 

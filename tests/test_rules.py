@@ -149,3 +149,21 @@ def test_approximate_quantiles_within_rank_tolerance(spark, sf01, duck01):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n, (voyage, q)
+
+
+def test_hot_key_split_gives_the_same_manifest(spark, sf01, duck01):
+    from aerobook.plans import operations
+    from tests.helpers import assert_same_bag
+    assert_same_bag(operations.flight_manifest(spark, sf01, hot_rows=50), duck01, operations.FLIGHT_MANIFEST_SQL)
+
+
+def test_hot_key_split_keeps_null_and_cold_keys(spark):
+    from aerobook.operators.joins import hot_keys, join_splitting_hot_keys
+    big = spark.createDataFrame([(1, "a")] * 5 + [(2, "b"), (None, "c"), (3, "d")], "k int, v string")
+    small = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
+    assert hot_keys(big, "k", hot_rows=2) == [1]
+    left = sorted(map(tuple, join_splitting_hot_keys(big, small, "k", "left", hot_rows=2).collect()),
+                  key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert left == [(1, "a", "one")] * 5 + [(2, "b", "two"), (3, "d", None), (None, "c", None)]
+    inner = join_splitting_hot_keys(big, small, "k", "inner", hot_rows=2).count()
+    assert inner == 6
