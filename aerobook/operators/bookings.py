@@ -216,8 +216,8 @@ def return_tickets(spark, source, output_dir: str | None = None) -> DataFrame:
 def cancel_reservations(spark, source, output_dir: str | None = None) -> DataFrame:
     """Cancel requested reservations; status 0 for every request.
 
-    Unknown ids change nothing and still return 0, as the routine reports
-    only errors. Tickets and states are untouched. Returns the next
+    Unknown ids change nothing and still return 0: a status reports only
+    errors, and cancelling nothing is none. Tickets and states are untouched. Returns the next
     reservation table; statuses are written beside it.
     """
     t = Tables.of(spark, source)

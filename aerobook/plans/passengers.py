@@ -14,8 +14,8 @@ from aerobook.tables import Tables
 def derive_patronymic(spark, source) -> DataFrame:
     """Male and female patronymics from each first name by the suffix rule.
 
-    The rule is mechanical and matches the established generator, so it is
-    not always correct Russian (Павел gives Павович).
+    The rule is mechanical, so it is not always correct Russian (Павел
+    gives Павович); it is kept that way so derived names stay stable.
     """
     t = Tables.of(spark, source)
     return (t.passenger.select("customer_id", "firstname").distinct()

@@ -1,7 +1,7 @@
 """The booking reports: occupancy, cancellations and estimated-cost rankings.
 
 "Profit" in these reports is the sum of ``raw_estimated_cost``, the estimated
-cost of each flight; the name follows the established report headings.
+cost of each flight; the name is kept because report readers know it.
 Exactly repeated rows in any input count once. Each report first reduces its
 fact table to one row per flight (shuffling on flight_id once) and only then
 joins the small dimension tables, so the joins see one row per flight or per
@@ -239,10 +239,10 @@ ORDER BY profit DESC
 
 
 def ticketed_flight_reservations(spark, source) -> DataFrame:
-    """One row per reservation on a ticketed flight, as the draft report shows it.
+    """One row per reservation on a ticketed flight, with per-reservation counts.
 
-    The draft groups by reservation, so each row carries the counts 1 and 1
-    and the ratio 1.0; identical rows are kept.
+    Counting per reservation gives every row the counts 1 and 1 and the
+    ratio 1.0; the reservation id is not shown, so identical rows are kept.
     """
     t = Tables.of(spark, source)
     qualifying = (flights(t, "voyage_id", "aircraft_id")
@@ -273,8 +273,8 @@ GROUP BY v.voyage_id, v.title, r.reservation_id
 def overall_cancellation_rate(spark, source) -> DataFrame:
     """One row: cancelled and all distinct reservations, and the cancelled share.
 
-    The draft this repairs also selected an ungrouped flight id, which cannot
-    run; that column is left out. The share is null on an empty table.
+    A table-wide share has no flight, so no flight column is shown. The
+    share is null on an empty table.
     """
     t = Tables.of(spark, source)
     return (t.rows("reservation", "reservation_id", "is_cancelled")
@@ -294,8 +294,7 @@ FROM reservation
 def flight_cancellation_rate(spark, source) -> DataFrame:
     """Cancelled and all reservations per flight with a cancellation, with its voyage.
 
-    Repairs drafts that could not run: they grouped by reservation while
-    joining by flight; this groups by flight.
+    Reservations of unknown flights, or of flights of unknown voyages, drop.
     """
     t = Tables.of(spark, source)
     return (_reservations_per_flight(t).where(F.col("cancelled") > 0)
@@ -318,7 +317,7 @@ HAVING COUNT(*) FILTER (WHERE r.is_cancelled) > 0
 def global_cancelled_per_flight_load(spark, source) -> DataFrame:
     """Global cancelled count divided by each flight's reservation count.
 
-    The draft divides the table-wide number of cancelled reservations by one
+    The table-wide number of cancelled reservations is divided by one
     flight's count; flights of a voyage with equal counts give one row. The
     global count is a scalar subquery, not a join.
     """
