@@ -171,3 +171,30 @@ SELECT DISTINCT f.flight_id, s.place::INT AS place
 FROM flight f JOIN aircraft a USING (aircraft_id) JOIN aircraft_type typ USING (aircraft_type_id),
      LATERAL (SELECT unnest(range(1, typ.places_number + 1)) AS place) s
 """
+
+
+def aircraft_flying_distance(spark, source) -> DataFrame:
+    """Distance flown per aircraft, summed from its flights, beside the recorded figure.
+
+    Each distinct flight of an existing voyage adds the voyage's range. Every
+    existing aircraft gets a row; one that never flew shows zero. The
+    recorded ``total_flying_distance`` is shown for comparison.
+    """
+    t = Tables.of(spark, source)
+    ranges = t.voyage.select("voyage_id", F.col("max_flight_range").cast("bigint").alias("range"))
+    flown = (flights(t, "voyage_id", "aircraft_id").join(ranges, "voyage_id")
+             .groupBy("aircraft_id").agg(F.count("*").alias("flights"), F.sum("range").alias("distance_flown")))
+    return (t.aircraft.select("aircraft_id", F.col("total_flying_distance").alias("recorded_distance")).distinct()
+            .join(flown, "aircraft_id", "left")
+            .select("aircraft_id", F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
+                    F.coalesce("distance_flown", F.lit(0)).cast("bigint").alias("distance_flown"),
+                    "recorded_distance"))
+
+
+AIRCRAFT_FLYING_DISTANCE_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, voyage_id, aircraft_id FROM flight)
+SELECT a.aircraft_id, COUNT(v.voyage_id)::BIGINT AS flights,
+       COALESCE(SUM(v.max_flight_range), 0)::BIGINT AS distance_flown, a.total_flying_distance AS recorded_distance
+FROM aircraft a LEFT JOIN f ON f.aircraft_id = a.aircraft_id LEFT JOIN voyage v ON v.voyage_id = f.voyage_id
+GROUP BY a.aircraft_id, a.total_flying_distance
+"""

@@ -342,3 +342,24 @@ SELECT DISTINCT v.voyage_id, v.title, c.cancelled::BIGINT AS cancelled, pf.reser
 FROM pf JOIN (SELECT DISTINCT flight_id, voyage_id FROM flight) f ON f.flight_id = pf.flight_id
 JOIN voyage v ON v.voyage_id = f.voyage_id, c
 """
+
+
+def voyage_cancellation_counts(spark, source) -> DataFrame:
+    """Cancelled and all distinct reservations per voyage, zero cancellations included.
+
+    The per-voyage counts that a pairing of voyages would combine, listed
+    once per voyage instead of once per pair of voyages.
+    """
+    t = Tables.of(spark, source)
+    return (_reservations_per_flight(t).groupBy("voyage_id")
+            .agg(F.sum("cancelled").cast("bigint").alias("cancelled"),
+                 F.sum("total").cast("bigint").alias("total")))
+
+
+VOYAGE_CANCELLATION_COUNTS_SQL = """
+SELECT f.voyage_id, COUNT(*) FILTER (WHERE r.is_cancelled)::BIGINT AS cancelled, COUNT(*)::BIGINT AS total
+FROM (SELECT DISTINCT reservation_id, flight_id, is_cancelled FROM reservation) r
+JOIN (SELECT DISTINCT flight_id, voyage_id FROM flight) f ON f.flight_id = r.flight_id
+JOIN voyage v ON v.voyage_id = f.voyage_id
+GROUP BY f.voyage_id
+"""
