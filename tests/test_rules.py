@@ -167,3 +167,26 @@ def test_hot_key_split_keeps_null_and_cold_keys(spark):
     assert left == [(1, "a", "one")] * 5 + [(2, "b", "two"), (3, "d", None), (None, "c", None)]
     inner = join_splitting_hot_keys(big, small, "k", "inner", hot_rows=2).count()
     assert inner == 6
+
+
+def test_quarantine_counts_match_duckdb_cascade(spark, sf01, tmp_path):
+    from aerobook.schema import BOOKING_TABLES
+    from tests.conftest import duck_over
+    con = duck_over(sf01)
+    want = {}
+    for spec in BOOKING_TABLES:
+        n, key = spec.name, spec.id_column
+        conds = [f"{c} IS NULL" for c in spec.required]
+        conds += [f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}))" for c, vals in spec.enums.items()]
+        conds += [f"length({c}) > {m}" for c, m in spec.max_length.items()]
+        conds.append(f"{key} IN (SELECT {key} FROM d GROUP BY {key} HAVING COUNT(*) > 1)")
+        conds += [f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pk} FROM kept_{parent} WHERE {pk} IS NOT NULL))"
+                  for c, (parent, pk) in spec.foreign_keys.items()]
+        bad = " OR ".join(conds)
+        con.execute(f"CREATE TEMP TABLE kept_{n} AS WITH d AS (SELECT DISTINCT * FROM {n}) "
+                    f"SELECT * FROM d WHERE NOT COALESCE({bad}, false)")
+        total = con.execute(f"SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {n})").fetchone()[0]
+        kept = con.execute(f"SELECT COUNT(*) FROM kept_{n}").fetchone()[0]
+        want[n] = (kept, total - kept)
+    got = {r[0]: (r[1], r[2]) for r in integrity.quarantine_invalid_rows(spark, sf01, str(tmp_path)).collect()}
+    assert got == want
