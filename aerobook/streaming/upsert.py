@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerobook.schema import RESERVATION
 from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter
-from aerobook.streaming.redeem import change_stream, feed_location, latest_commit
+from aerobook.streaming.redeem import change_stream, feed_location
 from aerobook.tables import Tables
 
 COLUMNS = RESERVATION.column_names
@@ -72,26 +72,78 @@ SELECT DISTINCT * FROM reservation WHERE reservation_id NOT IN (SELECT reservati
 """
 
 
-def start_reservation_upsert(spark, t: Tables, out: str, trigger_once: bool = True):
-    """Start the streaming merge of the change feed into ``<out>``.
+def bucket_of(column: str, buckets: int):
+    """Hash bucket of a key: which part of the target table holds it."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
-    Micro-batch ``e`` reads the table committed by the newest earlier epoch
-    (or the starting reservation table), merges the batch's winning changes
-    and writes ``<out>/epochs/<e>``; the epoch is recorded in
-    ``<out>/commits`` only after that write. A replayed epoch recomputes the
-    same table from the same inputs, so a restart neither loses nor doubles
-    an effect; redelivered changes carry an equal version and change nothing.
+
+def _manifests(spark, out: str, before: int | None = None) -> list:
+    """Committed (epoch, manifest path) pairs, oldest first; epoch -1 is the starting table."""
+    try:
+        commits = spark.read.parquet(f"{out}/commits")
+    except Exception:  # nothing committed yet: the commits folder does not exist
+        return []
+    if before is not None:
+        commits = commits.where(F.col("epoch") < before)
+    return sorted({(r.epoch, r.path) for r in commits.collect()})
+
+
+def _read_manifest(spark, path: str) -> dict:
+    """bucket -> folder; one small row per bucket."""
+    return {r.bucket: r.path for r in spark.read.parquet(path).collect()}
+
+
+def _commit_manifest(spark, out: str, epoch: int, entries: dict) -> None:
+    path = f"{out}/manifests/{epoch}"
+    spark.createDataFrame(sorted(entries.items()), "bucket int, path string") \
+        .write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(epoch, path)], "epoch long, path string").write.mode("append").parquet(f"{out}/commits")
+
+
+def _read_buckets(spark, entries: dict, buckets) -> DataFrame | None:
+    paths = [entries[b] for b in buckets if b in entries]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
+def start_reservation_upsert(spark, t: Tables, out: str, buckets: int = 64, trigger_once: bool = True):
+    """Start the streaming merge of the change feed into the table kept under ``out``.
+
+    The table is split into ``buckets`` hash buckets of reservation_id, one
+    folder each. Micro-batch ``e`` finds the buckets its winning changes
+    fall in, merges them with those buckets of the newest committed version
+    and writes only those buckets anew; a manifest of bucket folders is then
+    committed for epoch ``e``. Work per micro-batch follows the buckets it
+    touches, not the table size. A replayed epoch recomputes the same
+    buckets from the same inputs, so a restart neither loses nor doubles an
+    effect; redelivered changes carry an equal version and change nothing.
     """
-    start = t.rows("reservation").select(*COLUMNS, F.lit(None).cast("timestamp").alias("_changed_at"),
-                                         F.lit(None).cast("long").alias("_change_id"))
+    if not _manifests(spark, out):
+        base = (t.rows("reservation").select(*COLUMNS, F.lit(None).cast("timestamp").alias("_changed_at"),
+                                             F.lit(None).cast("long").alias("_change_id"))
+                .withColumn("_bucket", bucket_of("reservation_id", buckets)))
+        base.write.mode("overwrite").partitionBy("_bucket").parquet(f"{out}/base")
+        present = [r[0] for r in spark.read.parquet(f"{out}/base").select("_bucket").distinct().collect()]
+        _commit_manifest(spark, out, -1, {b: f"{out}/base/_bucket={b}" for b in present})
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        previous = _committed_before(spark, out, epoch)
-        current = spark.read.parquet(previous) if previous else start
+        _, manifest_path = _manifests(spark, out, before=epoch)[-1]
+        entries = _read_manifest(spark, manifest_path)
+        winners = winning_changes(batch).withColumn("_bucket", bucket_of("reservation_id", buckets))
+        touched = sorted(r[0] for r in winners.select("_bucket").distinct().collect())
+        if not touched:
+            _commit_manifest(spark, out, epoch, entries)
+            return
+        current = _read_buckets(spark, entries, touched)
+        incoming = winners.drop("_bucket")
+        merged = merge_versions(current, incoming) if current is not None else \
+            merge_versions(incoming.limit(0), incoming)
         path = f"{out}/epochs/{epoch}"
-        merge_versions(current, winning_changes(batch)).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(epoch, path)], "epoch long, path string") \
-            .write.mode("append").parquet(f"{out}/commits")
+        (merged.withColumn("_bucket", bucket_of("reservation_id", buckets))
+         .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+        entries.update({b: f"{path}/_bucket={b}" for b in touched})
+        _commit_manifest(spark, out, epoch, entries)
 
     stream = change_stream(spark, *feed_location(t, "reservation_change"))
     writer = (stream.writeStream.foreachBatch(merge)
@@ -100,19 +152,16 @@ def start_reservation_upsert(spark, t: Tables, out: str, trigger_once: bool = Tr
     return writer.start()
 
 
-def _committed_before(spark, out: str, epoch: int) -> str | None:
-    try:
-        row = (spark.read.parquet(f"{out}/commits").where(F.col("epoch") < epoch)
-               .orderBy(F.desc("epoch")).select("path").first())
-    except Exception:  # nothing committed yet: the commits folder does not exist
-        return None
-    return row.path if row else None
-
-
 def current_reservations(spark, out: str) -> DataFrame | None:
     """The reservation table as of the newest committed epoch of a streaming merge."""
-    path = latest_commit(spark, out)
-    return spark.read.parquet(path).select(*COLUMNS) if path else None
+    committed = _manifests(spark, out)
+    if not committed:
+        return None
+    entries = _read_manifest(spark, committed[-1][1])
+    frame = _read_buckets(spark, entries, sorted(entries))
+    if frame is None:
+        return spark.createDataFrame([], RESERVATION.struct)
+    return frame.select(*COLUMNS)
 
 
 def stream_reservation_state_upsert(spark, source, output_dir: str | None = None) -> DataFrame:

@@ -98,10 +98,12 @@ def test_upsert_latest_change_wins_whatever_the_arrival_order(spark, tmp_path):
     assert merged[6].state == "redeemed" and merged[6].is_cancelled
     assert merged[5].state == "expired" and merged[70].customer_id is None and len(merged) == 7
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
-    write_feed(spark, feed, [[new, tie_low], [old, tie, fresh, new]])
+    write_feed(spark, feed, [[new, tie_low]])
     t_stream = golden(spark).replace(reservation_change=spark.read.schema(RESERVATION_CHANGE.struct).parquet(feed))
     t_stream.paths["reservation_change"] = [feed]
-    q = upsert.start_reservation_upsert(spark, t_stream, out)
-    q.awaitTermination()
+    upsert.start_reservation_upsert(spark, t_stream, out, buckets=4).awaitTermination()
+    # A stop, then the older change and a redelivery arrive; the query restarts from its checkpoint.
+    write_feed(spark, feed, [[new, tie_low], [old, tie, fresh, new]])
+    upsert.start_reservation_upsert(spark, t_stream, out, buckets=4).awaitTermination()
     streamed = rows(upsert.current_reservations(spark, out))
     assert streamed == rows(spark.createDataFrame(list(merged.values()), upsert.RESERVATION.struct))
