@@ -3,11 +3,14 @@
 Each micro-batch of the request log is judged against the starting snapshot
 with the same rules as the batch job, so statuses equal the batch job's.
 Issued tickets continue one id sequence above the starting maximum across
-micro-batches. After each micro-batch the next snapshot (returns,
-cancellations, reschedules and all tickets issued so far) is written and
-committed; the epoch is recorded only after its outputs exist, and a
-replayed epoch rewrites identical outputs, so a restart applies no request
-twice.
+micro-batches. A micro-batch writes only its own part: the requests it
+applied, their statuses and the tickets it issued, so its cost follows the
+batch, not the tables. The current tables are the starting snapshot with
+every committed epoch applied (returns, cancellations, reschedules and
+issued tickets), read on demand; ``compact_booking_stream`` writes them out
+as a committed snapshot. An epoch is recorded only after its outputs exist,
+and a replayed epoch rewrites identical outputs, so a restart applies no
+request twice.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from aerobook.functions.expressions import stamp_date
 from aerobook.operators.ids import assign_ids
 from aerobook.schema import BOOKING_REQUEST
 from aerobook.session import new_run_dir
-from aerobook.sources.snapshots import SnapshotWriter, read_snapshot
+from aerobook.sources.snapshots import SnapshotWriter
 from aerobook.streaming.redeem import feed_location, file_stream
 from aerobook.tables import Tables
 
@@ -61,15 +64,6 @@ def start_booking_stream(spark, t: Tables, out: str, as_of=None, trigger_once: b
         (issued.select("request_id", "pos", "ticket_id", "customer_id", "flight_id", "reservation_id", "place",
                        stamp_date(as_of).alias("bought_at"), F.lit(False).alias("is_returned"))
          .write.mode("overwrite").parquet(f"{path}/issued"))
-        folders = [p for _, p in earlier] + [path]
-        all_req = spark.read.parquet(*[f"{p}/requests" for p in folders])
-        w = SnapshotWriter(spark, t, f"{path}/snapshot")
-        tickets, cancel = returned_tickets(t, all_req)
-        w.replace("ticket", tickets.unionByName(
-            spark.read.parquet(*[f"{p}/issued" for p in folders]).drop("request_id", "pos")))
-        w.replace("reservation", cancelled_reservations(t, all_req, also=cancel))
-        w.replace("flight", rescheduled_flights(t, all_req))
-        w.commit()
         spark.createDataFrame([(epoch, path)], "epoch long, path string") \
             .write.mode("append").parquet(f"{out}/commits")
 
@@ -89,19 +83,41 @@ def booking_stream_statuses(spark, out: str) -> DataFrame:
     return spark.read.parquet(*[f"{p}/status" for p in folders])
 
 
-def booking_stream_snapshot(spark, out: str) -> Tables | None:
-    """The snapshot committed by the newest epoch of a booking stream."""
-    commits = _committed(spark, out)
-    return read_snapshot(spark, f"{commits[-1][1]}/snapshot") if commits else None
+def booking_stream_snapshot(spark, t: Tables, out: str) -> Tables:
+    """The current tables of a booking stream started from snapshot ``t``.
+
+    Every committed epoch's requests are applied to ``t`` as the batch job
+    applies a log, and the tickets the epochs issued are appended.
+    """
+    folders = [p for _, p in _committed(spark, out)]
+    if not folders:
+        return t
+    all_req = spark.read.parquet(*[f"{p}/requests" for p in folders])
+    tickets, cancel = returned_tickets(t, all_req)
+    issued = spark.read.parquet(*[f"{p}/issued" for p in folders]).drop("request_id", "pos")
+    return t.replace(ticket=tickets.unionByName(issued),
+                     reservation=cancelled_reservations(t, all_req, also=cancel),
+                     flight=rescheduled_flights(t, all_req))
+
+
+def compact_booking_stream(spark, t: Tables, out: str, target: str) -> Tables:
+    """Write the current tables of a booking stream as a committed snapshot in ``target``."""
+    current = booking_stream_snapshot(spark, t, out)
+    w = SnapshotWriter(spark, t, target)
+    for name in ("ticket", "reservation", "flight"):
+        w.replace(name, current[name])
+    return w.commit()
 
 
 def stream_booking_requests(spark, source, as_of=None, output_dir: str | None = None) -> DataFrame:
     """Apply the booking request log as a stream; returns one status per request.
 
-    Consumes everything available and stops; a rerun with the same
-    ``output_dir`` resumes from the checkpoint.
+    Consumes everything available, stops, and compacts the resulting
+    tables into ``<out>/snapshot``; a rerun with the same ``output_dir``
+    resumes from the checkpoint.
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "stream_booking_requests")
     start_booking_stream(spark, t, out, as_of).awaitTermination()
+    compact_booking_stream(spark, t, out, f"{out}/snapshot")
     return booking_stream_statuses(spark, out)

@@ -178,3 +178,45 @@ def test_issue_statuses_match_python_rules(spark, sf01):
             for r in t.booking_request.where(F.col("op") == "issue_ticket").collect()}
     got = {r.request_id: r.status for r in B.issue_tickets(spark, sf01).collect()}
     assert got == want
+
+
+def test_booking_stream_equals_batch_across_a_restart(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from aerobook.schema import BOOKING_REQUEST
+    from aerobook.sources.snapshots import read_snapshot
+    from aerobook.streaming import requests as S
+
+    when = dt.datetime(2021, 2, 1, 8, 0)
+    reqs = [request(1, "return_ticket", ticket_id=1), request(2, "issue_ticket", payload=PAYLOADS[2]),
+            request(3, "buy_group", customer_id=2, tickets=['{"flight_id":4,"place":5}', '{"flight_id":4,"place":6}']),
+            request(4, "cancel_reservation", reservation_id=3), request(5, "reschedule_flight", flight_id=1, new_departure=when),
+            request(6, "issue_ticket", payload=PAYLOADS[1]), request(7, "upgrade_seat")]
+    feed = tmp_path / "requests"
+    os.makedirs(feed)
+    arrow_schema = spark.createDataFrame([], BOOKING_REQUEST.struct).toArrow().schema
+
+    def land(i, rows):
+        pq.write_table(pa.Table.from_pylist([dict(zip(BOOKING_REQUEST.column_names, r)) for r in rows],
+                                            schema=arrow_schema), str(feed / f"part{i}.parquet"))
+
+    base = golden(spark)
+    t = base.replace(booking_request=spark.createDataFrame(reqs, BOOKING_REQUEST.struct))
+    t.paths["booking_request"] = [str(feed)]
+    out = str(tmp_path / "stream")
+    land(0, reqs[:3])
+    S.start_booking_stream(spark, t, out, as_of="2025-02-01").awaitTermination()
+    land(1, reqs[3:])
+    S.start_booking_stream(spark, t, out, as_of="2025-02-01").awaitTermination()
+    S.start_booking_stream(spark, t, out, as_of="2025-02-01").awaitTermination()
+    streamed = sorted(map(tuple, S.booking_stream_statuses(spark, out).collect()))
+    batch_out = str(tmp_path / "batch")
+    batch = sorted(map(tuple, B.apply_booking_requests(spark, t, as_of="2025-02-01", output_dir=batch_out).collect()))
+    assert streamed == batch
+    current = S.compact_booking_stream(spark, t, out, str(tmp_path / "compacted"))
+    expected = read_snapshot(spark, batch_out)
+    for name in ("ticket", "reservation", "flight"):
+        assert sorted(map(tuple, current[name].collect())) == sorted(map(tuple, expected[name].collect()))
