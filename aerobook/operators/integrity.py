@@ -158,8 +158,8 @@ def _sql_for_delete_blocked() -> str:
 DELETE_BLOCKED_PARENTS_SQL = _sql_for_delete_blocked()
 
 
-def _split_table(rows: DataFrame, spec: TableSpec, parents: dict) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, rejected rows with a ``reasons`` array) of one table.
+def _mark_table(rows: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
+    """Distinct rows of one table with a ``reasons`` array, empty for a row that is kept.
 
     ``parents`` maps each parent table to its kept rows. Exact repeats
     collapse first; foreign keys are checked against distinct orphan values,
@@ -183,9 +183,13 @@ def _split_table(rows: DataFrame, spec: TableSpec, parents: dict) -> tuple[DataF
                   .withColumn("reasons", F.when(F.col("_orphan"), F.array_append("reasons", F.lit(f"foreign_key:{column}")))
                               .otherwise(F.col("reasons")))
                   .drop("_v", "_orphan"))
-    good = marked.where(F.size("reasons") == 0).select(*spec.column_names)
-    bad = marked.where(F.size("reasons") > 0)
-    return good, bad
+    return marked
+
+
+def _split_table(rows: DataFrame, spec: TableSpec, parents: dict) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, rejected rows with a ``reasons`` array) of one table."""
+    marked = _mark_table(rows, spec, parents)
+    return marked.where(F.size("reasons") == 0).select(*spec.column_names), marked.where(F.size("reasons") > 0)
 
 
 def split_valid_rows(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -207,25 +211,25 @@ def split_valid_rows(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
 def quarantine_invalid_rows(spark, source, output_dir: str | None = None) -> DataFrame:
     """Write a clean snapshot and the quarantined rows with their reasons.
 
-    Tables are written parents first, and each child is checked against its
-    parents' kept rows as written, which keeps every plan short. Kept rows
-    go to ``<out>/clean/<table>.parquet`` and rejected ones, with reasons, to
-    ``<out>/rejected/<table>.parquet``. Returns rows_kept and rows_rejected
-    per table, counted from the written output.
+    Each table is checked and written once, partitioned by ``row_status``:
+    kept rows land in ``<out>/<table>/row_status=clean`` and rejected ones,
+    with their ``reasons``, in ``<out>/<table>/row_status=rejected``. Tables
+    are taken parents first, and each child is checked against its parents'
+    kept rows as written, which keeps every plan short. Returns rows_kept
+    and rows_rejected per table, counted from the written output.
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "quarantine")
     kept: dict[str, DataFrame] = {}
     counts = []
     for spec in BOOKING_TABLES:
-        good, bad = _split_table(t[spec.name], spec, kept)
-        good_path, bad_path = f"{out}/clean/{spec.name}.parquet", f"{out}/rejected/{spec.name}.parquet"
-        good.write.mode("overwrite").parquet(good_path)
-        bad.withColumn("table_name", F.lit(spec.name)).write.mode("overwrite").parquet(bad_path)
-        kept[spec.name] = spark.read.schema(spec.struct).parquet(good_path)
-        tally = (kept[spec.name].select(F.lit(1).alias("k"), F.lit(0).alias("r"))
-                 .unionByName(spark.read.parquet(bad_path).select(F.lit(0).alias("k"), F.lit(1).alias("r"))))
-        counts.append(tally.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("rows_kept"),
-                                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_rejected"))
+        path = f"{out}/{spec.name}"
+        marked = _mark_table(t[spec.name], spec, kept).withColumn(
+            "row_status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected")))
+        marked.write.mode("overwrite").partitionBy("row_status").parquet(path)
+        written = spark.read.parquet(path)
+        kept[spec.name] = written.where(F.col("row_status") == "clean").select(*spec.column_names)
+        counts.append(written.agg(F.count_if(F.col("row_status") == "clean").alias("rows_kept"),
+                                  F.count_if(F.col("row_status") == "rejected").alias("rows_rejected"))
                       .select(F.lit(spec.name).alias("table_name"), "rows_kept", "rows_rejected"))
     return reduce(DataFrame.unionByName, counts)
