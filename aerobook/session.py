@@ -17,9 +17,31 @@ SESSION_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Change-feed deduplication keeps one state entry per change id without a
+    # watermark; RocksDB holds such state on disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 ** 2) -> dict:
+    """Partition sizing for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    The initial shuffle width gives every task about ``target_partition_bytes``
+    of the largest input (at least two tasks per core); adaptive execution then
+    merges small partitions toward the same advisory size and splits skewed
+    ones, so partitions fit executor memory without spilling.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "aerobook",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on."""

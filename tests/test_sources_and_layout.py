@@ -142,3 +142,10 @@ def test_create_tables_makes_typed_empty_tables(spark, tmp_path):
     assert len(names) == 8
     ticket = spark.table("aerobook_catalog_test.ticket")
     assert ticket.count() == 0 and ticket.schema == SPECS["ticket"].struct
+
+
+def test_scale_settings_size_partitions_from_input():
+    from aerobook.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
