@@ -220,3 +220,13 @@ def test_booking_stream_equals_batch_across_a_restart(spark, tmp_path):
     expected = read_snapshot(spark, batch_out)
     for name in ("ticket", "reservation", "flight"):
         assert sorted(map(tuple, current[name].collect())) == sorted(map(tuple, expected[name].collect()))
+
+
+def test_cancel_reservations_twice_changes_nothing_more(spark, tmp_path):
+    from aerobook.sources.snapshots import read_snapshot
+    t = snapshot(spark, [request(1, "cancel_reservation", reservation_id=3),
+                         request(2, "cancel_reservation", reservation_id=3)])
+    first = B.cancel_reservations(spark, t, output_dir=str(tmp_path / "a"))
+    again = read_snapshot(spark, str(tmp_path / "a")).replace(booking_request=t.booking_request)
+    second = B.cancel_reservations(spark, again, output_dir=str(tmp_path / "b"))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))

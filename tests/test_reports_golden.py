@@ -70,3 +70,22 @@ def test_repeated_rows_count_once(spark):
     doubled = golden(spark, ticket=ROWS["ticket"] * 2, flight=ROWS["flight"] + ROWS["flight"][:1])
     assert rows(R.voyage_occupancy(spark, doubled))[0][:4] == (1, "Alpha", 14, 3)
     assert rows(R.aircraft_type_profit(spark, doubled))[0] == (2, "M2", "Acme", 2600)
+
+
+def test_type_and_season_totals_agree_on_valid_data(spark, g):
+    by_type = sum(r[3] for r in rows(R.aircraft_type_profit(spark, g)))
+    by_season = sum(r[2] for r in rows(R.voyage_season_profit(spark, g)))
+    assert by_type == by_season == 3100
+
+
+def test_results_do_not_depend_on_shuffle_width(spark, sf01):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for width in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            results.append([sorted(map(tuple, job(spark, sf01).collect()))
+                            for job in (R.voyage_occupancy, R.voyage_cancellation_rate, R.voyage_season_profit)])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
