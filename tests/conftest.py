@@ -14,7 +14,8 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", "aerobook-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
