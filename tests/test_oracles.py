@@ -10,7 +10,8 @@ from tests.helpers import assert_same_bag
 MODULES = ["aerobook.plans.reports", "aerobook.plans.operations", "aerobook.plans.customers",
            "aerobook.plans.audits", "aerobook.plans.passengers", "aerobook.operators.scheduling",
            "aerobook.operators.graph", "aerobook.operators.integrity", "aerobook.operators.bookings",
-           "aerobook.streaming.redeem", "aerobook.sources.layout"]
+           "aerobook.streaming.redeem", "aerobook.streaming.upsert", "aerobook.sources.layout",
+           "aerobook.plans.publishing"]
 
 
 def cases():
@@ -34,12 +35,22 @@ def test_matches_sql(spark, sf01, con, mod_name, query, attr):
     assert_same_bag(getattr(mod, query)(spark, sf01), con, getattr(mod, attr))
 
 
-def test_odd_tables_match_sql(spark, con):
+@pytest.fixture(scope="module")
+def odd():
     import os
-    from aerobook.plans import reports as R
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if not os.path.isdir(odd):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
         pytest.skip("no odd tables beside the scale folders")
-    odd_con = duck_over(odd)
-    for name in ["voyage_occupancy", "voyage_cancellation_rate", "aircraft_type_profit", "voyage_profit_ranking"]:
-        assert_same_bag(getattr(R, name)(spark, odd), odd_con, getattr(R, name.upper() + "_SQL"))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck_over(odd)
+
+
+@pytest.mark.parametrize("mod_name,query,attr", list(cases()))
+def test_odd_tables_match_sql(spark, odd, odd_con, mod_name, query, attr):
+    """The same comparison on a copy of the tables with nulls, repeated rows and repeated keys."""
+    mod = importlib.import_module(mod_name)
+    assert_same_bag(getattr(mod, query)(spark, odd), odd_con, getattr(mod, attr))
