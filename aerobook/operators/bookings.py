@@ -18,7 +18,6 @@ fields reject the request, never the batch.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +25,12 @@ from pyspark.sql import types as T
 
 from aerobook.functions.expressions import stamp_date
 from aerobook.operators.ids import assign_ids
-from aerobook.schema import SPECS, TICKET
+from aerobook.schema import TICKET
 from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter
 from aerobook.tables import Tables
 
 INTEGER_TEXT = r"^-?[0-9]+$"
-STATUS_COLUMNS = ["request_id", "op", "status"]
 
 
 def requests_of(t: Tables, op: str | None = None) -> DataFrame:

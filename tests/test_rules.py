@@ -1,9 +1,7 @@
 """Column rules, integrity checks, graph closures and approximate figures."""
 
 import json
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from aerobook.operators import graph, integrity
