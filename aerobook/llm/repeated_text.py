@@ -51,6 +51,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = work.store(_window_runs(texts, threshold), "runs")
     heads = work.store(runs.groupBy("prefix").count().where("count > 1").select("prefix"), "heads")
     runs = work.store(runs.join(heads, "prefix", "left_semi"), "repeated_heads")
+    work.drop("runs", "heads")
     repeated, unsettled = _settle(runs, ["text_key", "first", "last", "anchor"], work, "runs")
     spans = [repeated.select("text_key", F.col("first").alias("begin"), (F.col("last") + threshold).alias("end"))]
 

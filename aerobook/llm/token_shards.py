@@ -8,7 +8,9 @@ for each of its slots a fingerprint of the key and the document's place in the p
 from __future__ import annotations
 
 import io
+import string
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 from aerobook.llm.common import Workspace, arrow_schema
 
-CACHED_CHUNKS = 1_000_000  # texts between white space whose ids a worker remembers
+CACHED_CHUNKS = 700_000  # texts between white space whose ids a worker remembers
+CACHED_STEMS = 300_000  # the same without punctuation at their end
+TAIL = "".join(sorted(set(string.punctuation) - {"'"}))
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -37,6 +41,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {"": b""}
+        # First characters of special tokens, which may stand anywhere in a text.
+        self.marks = {x.content[0] for x in self.tokenizer.get_added_tokens_decoder().values()}
+        self.splits_words = self._splits_words()
 
     @classmethod
     def of(cls, path: str) -> "Encoder":
@@ -44,12 +52,40 @@ class Encoder:
             _encoders[path] = cls(path)
         return _encoders[path]
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _splits_words(self) -> bool:
+        """Whether words are encoded apart from punctuation after them, in any case alike, and plain
+        lower-case words reach the vocabulary unchanged."""
+        word = [x.id for x in self.tokenizer.model.tokenize("stated")]
+        return (self._ids("stated") == self._ids("StAted") == word
+                and all(self._ids("stated" + c) == word + self._ids(c) for c in TAIL))
+
     def _learn(self, chunks: set[str]) -> None:
+        """Encode what is new among the chunks."""
         if len(self.known) + len(chunks) > CACHED_CHUNKS:
             self.known = {"": b""}
         new = [x for x in chunks if x not in self.known]
-        for chunk, out in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(out.ids, self.dtype).tobytes()
+        if not self.splits_words:
+            self.known.update(self._encoded(new))
+            return
+        if len(self.stems) > CACHED_STEMS:
+            self.stems = {"": b""}
+        marks = self.marks
+        whole = [not x.isascii() or not x[0].isalpha() or any(c in x for c in marks) for x in new]
+        cut = [x if w else x.rstrip(TAIL).lower() for x, w in zip(new, whole)]
+        tails = [x[len(y):] for x, y in zip(new, cut)]
+        stems = {x for x in (*cut, *set(tails)) if x not in self.stems}
+        plain = {x for x in stems if x.isascii() and x.isalpha()}
+        word, kind = self.tokenizer.model.tokenize, self.dtype.char
+        self.stems.update((x, array(kind, [y.id for y in word(x)]).tobytes()) for x in plain)
+        self.stems.update(self._encoded(list(stems - plain)))
+        self.known.update((x, self.stems[y] + self.stems[z]) for x, y, z in zip(new, cut, tails))
+
+    def _encoded(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        for chunk, out in zip(chunks, self.tokenizer.encode_batch(chunks, add_special_tokens=False)):
+            yield chunk, array(self.dtype.char, out.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as bytes."""
