@@ -37,7 +37,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """Cut every byte that lies in a string of ``threshold`` bytes which also starts anywhere else.
 
     Returns, per row, ``id_col``, kept (binary: the remaining bytes), n_bytes, n_removed and spans,
-    the removed runs as byte offsets. All occurrences go, the first too, and they may overlap. Two
+    the removed runs as byte offsets; cut_text holds what is left as text, without characters that were
+    cut in two, and is null where nothing was removed. All occurrences go, the first too, and they may overlap. Two
     equal rows count as two texts. A null text is an empty one; texts shorter than the threshold stay
     as they are; an empty table gives an empty result.
     """
@@ -190,7 +191,7 @@ def _windows(edges: DataFrame, unsettled: DataFrame, threshold: int) -> DataFram
 def _cut(texts: DataFrame, merged: DataFrame, id_col: str) -> DataFrame:
     kind = texts.schema[id_col].dataType.simpleString()
     ddl = (f"`{id_col}` {kind}, kept binary, n_bytes long, n_removed long, "
-           "spans array<struct<begin:int,end:int>>")
+           "spans array<struct<begin:int,end:int>>, cut_text string")
     schema = arrow_schema(texts.sparkSession, ddl)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +214,8 @@ def _cut(texts: DataFrame, merged: DataFrame, id_col: str) -> DataFrame:
                 spans.append(runs)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(spans, schema.field(4).type)], schema=schema)
+                 pa.array(removed, pa.int64()), pa.array(spans, schema.field(4).type),
+                 pa.array([x.decode(errors="ignore") if n else None for x, n in zip(kept, removed)], pa.string())], schema=schema)
 
     return (_packed(texts, id_col).join(merged, "text_key", "left").select("row_id", "packed", "spans")
             .mapInArrow(cut, ddl))

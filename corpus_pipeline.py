@@ -27,10 +27,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that still repeat; documents of which nothing is left go."""
-    cut = repeated_text.remove_repeated_passages(docs)
-    # A cut may fall inside a character; the bytes left of it are no text.
-    text = F.regexp_replace(F.expr("decode(kept, 'UTF-8')"), "�", "")
-    changed = cut.where("n_removed > 0").select("doc_id", text.alias("cut_text"))
+    changed = repeated_text.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "cut_text")
     return (docs.join(changed, "doc_id", "left").withColumn("text", F.coalesce("cut_text", "text"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .where("cut_text IS NULL OR trim(cut_text) <> ''").select(docs.columns))
