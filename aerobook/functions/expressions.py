@@ -36,9 +36,8 @@ def season(month) -> Column:
             .when(m.between(9, 11), F.lit("autumn")))
 
 
-# Order of seasons in the season report. The report's sort list spells spring
-# as 'sprint', so spring matches no entry and sorts after the listed three.
-REPORT_SEASON_ORDER = ("winter", "sprint", "summer", "autumn")
+# Order of seasons in the season report.
+REPORT_SEASON_ORDER = ("winter", "summer", "autumn", "spring")
 CALENDAR_SEASON_ORDER = ("winter", "spring", "summer", "autumn")
 
 

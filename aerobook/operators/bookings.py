@@ -30,7 +30,7 @@ from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter
 from aerobook.tables import Tables
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def requests_of(t: Tables, op: str | None = None) -> DataFrame:
@@ -49,8 +49,17 @@ def _json_fields(text: Column, fields: list[str]) -> Column:
 
 
 def _is_object(text: Column, parsed: Column) -> Column:
-    return (text.isNotNull() & parsed.isNotNull() & parsed["_bad"].isNull()
-            & F.rtrim(text).endswith("}"))
+    """Whether the text is one JSON object and nothing else.
+
+    The parser stops after the first value. Inside brackets a stray ``}`` after it is an error, and
+    inside braces a stray ``]``, so text that passes both has nothing behind its object.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string",
+                        strict | {"columnNameOfCorruptRecord": "_bad"})
+    return F.coalesce(parsed.isNotNull() & parsed["_bad"].isNull() & alone & field["_bad"].isNull()
+                      & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _as_int(value: Column, type_name: str) -> Column:

@@ -227,7 +227,7 @@ def quarantine_invalid_rows(spark, source, output_dir: str | None = None) -> Dat
         marked = _mark_table(t[spec.name], spec, kept).withColumn(
             "row_status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected")))
         marked.write.mode("overwrite").partitionBy("row_status").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(marked.schema).parquet(path)
         kept[spec.name] = written.where(F.col("row_status") == "clean").select(*spec.column_names)
         counts.append(written.agg(F.count_if(F.col("row_status") == "clean").alias("rows_kept"),
                                   F.count_if(F.col("row_status") == "rejected").alias("rows_rejected"))

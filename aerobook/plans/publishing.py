@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerobook.plans import reports
-from aerobook.session import new_run_dir
+from aerobook.session import file_status, move, new_run_dir
 from aerobook.tables import Tables
 
 # The five finished reports, published together from one snapshot.
@@ -22,33 +22,24 @@ FINISHED_REPORTS = {
 }
 
 
-def published(spark, out: str) -> DataFrame:
-    """The newest complete version of each report under ``out``: (report_name, path)."""
-    log = spark.read.parquet(f"{out}/_published")
-    latest = log.groupBy("report_name").agg(F.max_by("path", "published_at").alias("path"))
-    return latest
-
-
 def publish_reports(spark, source, output_dir: str | None = None) -> DataFrame:
-    """Run the five finished reports on one snapshot and publish each to its own folder.
+    """Run the five finished reports on one snapshot and publish each to ``<out>/<report>``.
 
-    Each report is written to a new version folder under ``<out>/<report>``
-    and only then recorded in ``<out>/_published``; readers take the newest
-    recorded version, so a folder is never seen half written and a rerun
-    after a stop publishes the same content again. Returns the rows written
-    per report, counted from the published versions.
+    All reports are written aside first. Only then each one takes its place, and the result it
+    replaces moves to ``<out>/_replaced``; a stop before that leaves the old results as they were.
+    Returns the rows written per report, counted from the published folders.
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "publish_reports")
     run = uuid.uuid4().hex
-    counts = []
     for name, report in FINISHED_REPORTS.items():
-        path = f"{out}/{name}/version={run}"
-        report(spark, t).write.mode("overwrite").parquet(path)
-        (spark.createDataFrame([(name, path)], "report_name string, path string")
-         .withColumn("published_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{out}/_published"))
-        counts.append(spark.read.parquet(path).agg(F.count("*").alias("rows_written"))
+        report(spark, t).write.parquet(f"{out}/_staged/{run}/{name}")
+    counts = []
+    for name in FINISHED_REPORTS:
+        if file_status(spark, f"{out}/{name}") is not None:
+            move(spark, f"{out}/{name}", f"{out}/_replaced/{run}/{name}")
+        move(spark, f"{out}/_staged/{run}/{name}", f"{out}/{name}")
+        counts.append(spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("rows_written"))
                       .select(F.lit(name).alias("report_name"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
 

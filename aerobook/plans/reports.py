@@ -53,23 +53,6 @@ def voyage_occupancy(spark, source) -> DataFrame:
             .orderBy(F.desc_nulls_first("load_factor"), "voyage_id"))
 
 
-VOYAGE_OCCUPANCY_SQL = """
-SELECT q.voyage_id, v.title,
-       SUM(q.places_number)::BIGINT AS seats_offered,
-       SUM(q.sold)::BIGINT AS tickets_sold,
-       (SUM(q.sold)::FLOAT / SUM(q.places_number)::FLOAT)::FLOAT AS load_factor
-FROM (SELECT f.flight_id, f.voyage_id, typ.places_number, COUNT(DISTINCT tk.ticket_id) AS sold
-      FROM (SELECT DISTINCT * FROM flight) f
-      JOIN aircraft a ON a.aircraft_id = f.aircraft_id
-      JOIN aircraft_type typ ON typ.aircraft_type_id = a.aircraft_type_id
-      JOIN ticket tk ON tk.flight_id = f.flight_id
-      GROUP BY f.flight_id, f.voyage_id, typ.places_number) q
-JOIN voyage v ON v.voyage_id = q.voyage_id
-GROUP BY q.voyage_id, v.title
-ORDER BY load_factor DESC
-"""
-
-
 def monthly_voyage_occupancy(spark, source) -> DataFrame:
     """The occupancy report per voyage and departure year and month."""
     t = Tables.of(spark, source)
@@ -121,20 +104,6 @@ def voyage_cancellation_rate(spark, source) -> DataFrame:
             .withColumn("cancelled_share", ratio_float4("cancelled", "total")))
 
 
-VOYAGE_CANCELLATION_RATE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM reservation), f AS (SELECT DISTINCT * FROM flight),
-cr AS (SELECT v.voyage_id, COUNT(r.is_cancelled) AS c FROM r
-       JOIN f ON f.flight_id = r.flight_id JOIN voyage v ON v.voyage_id = f.voyage_id
-       WHERE r.is_cancelled GROUP BY v.voyage_id),
-al AS (SELECT v.voyage_id, COUNT(r.is_cancelled) AS c FROM r
-       JOIN f ON f.flight_id = r.flight_id JOIN voyage v ON v.voyage_id = f.voyage_id
-       GROUP BY v.voyage_id)
-SELECT cr.voyage_id, cr.c::BIGINT AS cancelled, al.c::BIGINT AS total,
-       (cr.c::FLOAT / al.c::FLOAT)::FLOAT AS cancelled_share
-FROM cr JOIN al ON cr.voyage_id = al.voyage_id
-"""
-
-
 def aircraft_type_profit(spark, source) -> DataFrame:
     """Summed estimated cost per aircraft type flown, largest first.
 
@@ -155,16 +124,6 @@ def aircraft_type_profit(spark, source) -> DataFrame:
             .orderBy(F.desc_nulls_first("profit"), F.asc_nulls_last("aircraft_type_id")))
 
 
-AIRCRAFT_TYPE_PROFIT_SQL = """
-SELECT typ.aircraft_type_id, typ.model, typ.manufacturer, SUM(f.raw_estimated_cost)::BIGINT AS profit
-FROM (SELECT DISTINCT * FROM flight) f
-LEFT JOIN aircraft a ON a.aircraft_id = f.aircraft_id
-LEFT JOIN aircraft_type typ ON typ.aircraft_type_id = a.aircraft_type_id
-GROUP BY typ.aircraft_type_id, typ.model, typ.manufacturer
-ORDER BY profit DESC
-"""
-
-
 def voyage_season_profit(spark, source, calendar_order: bool = False) -> DataFrame:
     """Summed estimated cost per voyage title and season, all years together.
 
@@ -187,25 +146,6 @@ def voyage_season_profit(spark, source, calendar_order: bool = False) -> DataFra
             .orderBy("title", list_position(order, F.col("season")).asc_nulls_last()))
 
 
-VOYAGE_SEASON_PROFIT_SQL = """
-WITH f AS (SELECT DISTINCT * FROM flight)
-SELECT title, season, SUM(profit)::BIGINT AS season_profit FROM (
-  SELECT v.title, f.raw_estimated_cost AS profit, 'winter' AS season FROM f JOIN voyage v ON f.voyage_id = v.voyage_id
-  WHERE month(f.departure_datetime) IN (12, 1, 2)
-  UNION ALL
-  SELECT v.title, f.raw_estimated_cost, 'spring' FROM f JOIN voyage v ON f.voyage_id = v.voyage_id
-  WHERE month(f.departure_datetime) BETWEEN 3 AND 5
-  UNION ALL
-  SELECT v.title, f.raw_estimated_cost, 'summer' FROM f JOIN voyage v ON f.voyage_id = v.voyage_id
-  WHERE month(f.departure_datetime) BETWEEN 6 AND 8
-  UNION ALL
-  SELECT v.title, f.raw_estimated_cost, 'autumn' FROM f JOIN voyage v ON f.voyage_id = v.voyage_id
-  WHERE month(f.departure_datetime) BETWEEN 9 AND 11) q
-GROUP BY title, season
-ORDER BY title, list_position(['winter', 'sprint', 'summer', 'autumn'], season) NULLS LAST
-"""
-
-
 def voyage_profit_ranking(spark, source) -> DataFrame:
     """Flights that sold a ticket and their summed estimated cost, per voyage.
 
@@ -224,20 +164,6 @@ def voyage_profit_ranking(spark, source) -> DataFrame:
             .orderBy(F.desc_nulls_first("profit"), "voyage_id"))
 
 
-VOYAGE_PROFIT_RANKING_SQL = """
-SELECT voyage_id, title, COUNT(cost)::BIGINT AS flight_count, SUM(cost)::BIGINT AS profit
-FROM (SELECT v.voyage_id, v.title, f.flight_id, f.raw_estimated_cost AS cost
-      FROM (SELECT DISTINCT * FROM flight) f
-      JOIN aircraft a ON a.aircraft_id = f.aircraft_id
-      JOIN aircraft_type typ ON typ.aircraft_type_id = a.aircraft_type_id
-      JOIN ticket tk ON tk.flight_id = f.flight_id
-      JOIN voyage v ON v.voyage_id = f.voyage_id
-      GROUP BY v.voyage_id, v.title, f.flight_id, f.raw_estimated_cost) q
-GROUP BY voyage_id, title
-ORDER BY profit DESC
-"""
-
-
 def ticketed_flight_reservations(spark, source) -> DataFrame:
     """One row per reservation on a ticketed flight, with per-reservation counts.
 

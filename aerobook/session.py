@@ -73,6 +73,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, or None if it does not exist; other errors pass."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(place) if fs.exists(place) else None
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder within one file system."""
+    path, to = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (path, to))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(to.getParent())
+    if not fs.rename(path, to):
+        raise OSError(f"{path} could not be moved to {to}")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/aerobook/{job}/{uuid.uuid4().hex}"

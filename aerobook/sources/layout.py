@@ -64,11 +64,12 @@ def partition_flights_by_month(spark, source, output_dir: str | None = None) ->
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "partition_flights_by_month")
-    (t.flight.withColumn("departure_year", F.year("departure_datetime"))
-     .withColumn("departure_month", F.month("departure_datetime"))
+    flights = (t.flight.withColumn("departure_year", F.year("departure_datetime"))
+               .withColumn("departure_month", F.month("departure_datetime")))
+    (flights.repartition("departure_year", "departure_month")
      .write.mode("overwrite").partitionBy("departure_year", "departure_month").parquet(f"{out}/flight"))
     t.reservation.write.mode("overwrite").partitionBy("is_cancelled").parquet(f"{out}/reservation")
-    written = spark.read.parquet(f"{out}/flight")
+    written = spark.read.schema(flights.schema).parquet(f"{out}/flight")
     return (written.groupBy("departure_year", "departure_month").agg(F.count("*").alias("flight_rows"))
             .select(F.col("departure_year").cast("int"), F.col("departure_month").cast("int"), "flight_rows"))
 

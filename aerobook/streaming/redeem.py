@@ -12,11 +12,14 @@ a redemption that arrives late, and with it a ticket.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerobook.schema import RESERVATION_CHANGE
-from aerobook.session import new_run_dir
+from aerobook.session import file_status, new_run_dir
+from aerobook.sources.snapshots import table_paths
 from aerobook.tables import Tables
 
 TICKET_COLUMNS = ["change_id", "reservation_id", "customer_id", "flight_id", "place", "bought_at", "is_returned"]
@@ -49,14 +52,15 @@ def redeem_rejects(changes: DataFrame) -> DataFrame:
             .select("change_id", "reservation_id", reason.alias("reason")))
 
 
-def _distinct_changes(t: Tables) -> DataFrame:
-    return t.reservation_change.dropDuplicates(["change_id"])
+def _firing_changes(changes: DataFrame) -> DataFrame:
+    """Firing changes once each; the filter comes first, so only they are shuffled or kept in state."""
+    return changes.where(is_firing()).dropDuplicates(["change_id"])
 
 
 def tickets_on_redeem(spark, source) -> DataFrame:
     """One ticket per change that redeems a reservation; a redelivered change counts once."""
     t = Tables.of(spark, source)
-    return redeem_tickets(_distinct_changes(t))
+    return redeem_tickets(_firing_changes(t.reservation_change))
 
 
 TICKETS_ON_REDEEM_SQL = """
@@ -71,7 +75,7 @@ WHERE op = 'update' AND state = 'redeemed' AND (old_state IS NULL OR old_state <
 def rejected_redemptions(spark, source) -> DataFrame:
     """Redeeming changes that lack the customer or the seat, with the reason."""
     t = Tables.of(spark, source)
-    return redeem_rejects(_distinct_changes(t))
+    return redeem_rejects(_firing_changes(t.reservation_change))
 
 
 REJECTED_REDEMPTIONS_SQL = """
@@ -83,35 +87,31 @@ WHERE op = 'update' AND state = 'redeemed' AND (old_state IS NULL OR old_state <
 """
 
 
-def feed_location(t: Tables, name: str) -> tuple[str, str | None]:
-    """(folder, file name filter) under which a feed's files arrive.
+def file_stream(spark, schema, paths: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """All Parquet files of a table as one stream, read with its declared schema.
 
-    A stream watches a folder. A feed stored as ``<root>/<name>.parquet``
-    is a file inside the snapshot folder, so the folder is watched with a
-    filter on that name; a feed stored as a folder of files is watched whole.
+    ``paths`` are the files and folders that hold the table. A stream watches folders, so a single
+    file is read through its folder with a filter on its name.
     """
-    if t.paths.get(name):
-        return t.paths[name][0], None
-    return t.root, f"{name}.parquet"
-
-
-def file_stream(spark, schema, folder: str, name_filter: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream, read with its declared schema."""
-    reader = spark.readStream.schema(schema)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def change_stream(spark, folder: str, name_filter: str | None = None) -> DataFrame:
+    streams = []
+    for path in paths:
+        reader = spark.readStream.schema(schema)
+        status = file_status(spark, path)
+        if status is not None and status.isFile():
+            path, _, name = path.rpartition("/")
+            reader = reader.option("pathGlobFilter", name)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams.append(reader.parquet(path))
+    return reduce(DataFrame.unionByName, streams)
+
+
+def change_stream(spark, paths: list[str]) -> DataFrame:
     """The reservation change feed as a stream."""
-    return file_stream(spark, RESERVATION_CHANGE.struct, folder, name_filter)
+    return file_stream(spark, RESERVATION_CHANGE.struct, paths)
 
 
-def start_tickets_on_redeem(spark, feed: tuple[str, str | None], out: str, trigger_once: bool = True):
+def start_tickets_on_redeem(spark, feed: list[str], out: str, trigger_once: bool = True):
     """Start the ticket and rejects streams; returns the two ``StreamingQuery`` handles.
 
     Each query deduplicates change ids in its checkpointed state and writes
@@ -119,7 +119,7 @@ def start_tickets_on_redeem(spark, feed: tuple[str, str | None], out: str, trigg
     restarts: ``<out>/tickets`` and ``<out>/rejects``, checkpoints under
     ``<out>/_checkpoints``.
     """
-    changes = change_stream(spark, *feed).dropDuplicates(["change_id"])
+    changes = _firing_changes(change_stream(spark, feed))
     queries = []
     for name, frame in (("tickets", redeem_tickets(changes)), ("rejects", redeem_rejects(changes))):
         writer = (frame.writeStream.format("parquet").outputMode("append")
@@ -139,16 +139,16 @@ def stream_tickets_on_redeem(spark, source, output_dir: str | None = None) -> Da
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "stream_tickets_on_redeem")
-    for q in start_tickets_on_redeem(spark, feed_location(t, "reservation_change"), out):
+    for q in start_tickets_on_redeem(spark, table_paths(t, "reservation_change"), out):
         q.awaitTermination()
     return spark.read.parquet(f"{out}/tickets").select(*TICKET_COLUMNS)
 
 
-def redemptions_per_hour_query(spark, feed: tuple[str, str | None], out: str, trigger_once: bool = True):
+def redemptions_per_hour_query(spark, feed: list[str], out: str, trigger_once: bool = True):
     """Start the hourly redemption count; each micro-batch writes the full,
     current table of final counts to ``<out>/epochs/<epoch>`` and records
     the epoch in ``<out>/commits`` only after that write succeeded."""
-    changes = change_stream(spark, *feed).dropDuplicates(["change_id"]).where(is_firing())
+    changes = _firing_changes(change_stream(spark, feed))
     counts = (changes.groupBy(F.window("changed_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("redemptions"))
               .select(F.col("w.start").alias("window_start"), "redemptions"))
@@ -167,10 +167,9 @@ def redemptions_per_hour_query(spark, feed: tuple[str, str | None], out: str, tr
 
 def latest_commit(spark, out: str) -> str | None:
     """Path of the newest committed epoch output under ``out``, if any."""
-    try:
-        row = spark.read.parquet(f"{out}/commits").orderBy(F.desc("epoch")).select("path").first()
-    except Exception:  # no epoch committed yet: the commits folder does not exist
+    if file_status(spark, f"{out}/commits") is None:
         return None
+    row = spark.read.parquet(f"{out}/commits").orderBy(F.desc("epoch")).select("path").first()
     return row.path if row else None
 
 
@@ -183,7 +182,7 @@ def stream_redemptions_per_hour(spark, source, output_dir: str | None = None) ->
     """
     t = Tables.of(spark, source)
     out = output_dir or new_run_dir(spark, "stream_redemptions_per_hour")
-    redemptions_per_hour_query(spark, feed_location(t, "reservation_change"), out).awaitTermination()
+    redemptions_per_hour_query(spark, table_paths(t, "reservation_change"), out).awaitTermination()
     path = latest_commit(spark, out)
     if path is None:
         return spark.createDataFrame([], "window_start timestamp, redemptions bigint")

@@ -25,17 +25,16 @@ from aerobook.operators.bookings import (cancelled_reservations, group_ticket_ca
 from aerobook.functions.expressions import stamp_date
 from aerobook.operators.ids import assign_ids
 from aerobook.schema import BOOKING_REQUEST
-from aerobook.session import new_run_dir
-from aerobook.sources.snapshots import SnapshotWriter
-from aerobook.streaming.redeem import feed_location, file_stream
+from aerobook.session import file_status, new_run_dir
+from aerobook.sources.snapshots import SnapshotWriter, table_paths
+from aerobook.streaming.redeem import file_stream
 from aerobook.tables import Tables
 
 
 def _committed(spark, out: str, before: int | None = None) -> list:
-    try:
-        commits = spark.read.parquet(f"{out}/commits")
-    except Exception:  # nothing committed yet: the commits folder does not exist
+    if file_status(spark, f"{out}/commits") is None:
         return []
+    commits = spark.read.parquet(f"{out}/commits")
     if before is not None:
         commits = commits.where(F.col("epoch") < before)
     return sorted({(r.epoch, r.path) for r in commits.collect()})
@@ -66,8 +65,7 @@ def start_booking_stream(spark, t: Tables, out: str, as_of=None, trigger_once: b
         spark.createDataFrame([(epoch, path)], "epoch long, path string") \
             .write.mode("append").parquet(f"{out}/commits")
 
-    folder, name_filter = feed_location(t, "booking_request")
-    stream = file_stream(spark, BOOKING_REQUEST.struct, folder, name_filter)
+    stream = file_stream(spark, BOOKING_REQUEST.struct, table_paths(t, "booking_request"))
     writer = (stream.writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", f"{out}/_checkpoints/requests"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerobook.schema import RESERVATION
-from aerobook.session import new_run_dir
-from aerobook.sources.snapshots import SnapshotWriter
-from aerobook.streaming.redeem import change_stream, feed_location
+from aerobook.session import file_status, new_run_dir
+from aerobook.sources.snapshots import SnapshotWriter, table_paths
+from aerobook.streaming.redeem import change_stream
 from aerobook.tables import Tables
 
 COLUMNS = RESERVATION.column_names
@@ -79,10 +79,9 @@ def bucket_of(column: str, buckets: int):
 
 def _manifests(spark, out: str, before: int | None = None) -> list:
     """Committed (epoch, manifest path) pairs, oldest first; epoch -1 is the starting table."""
-    try:
-        commits = spark.read.parquet(f"{out}/commits")
-    except Exception:  # nothing committed yet: the commits folder does not exist
+    if file_status(spark, f"{out}/commits") is None:
         return []
+    commits = spark.read.parquet(f"{out}/commits")
     if before is not None:
         commits = commits.where(F.col("epoch") < before)
     return sorted({(r.epoch, r.path) for r in commits.collect()})
@@ -124,7 +123,7 @@ def start_reservation_upsert(spark, t: Tables, out: str, buckets: int = 64, trig
                                              F.lit(None).cast("long").alias("_change_id"))
                 .withColumn("_bucket", bucket_of("reservation_id", buckets)))
         base.write.mode("overwrite").partitionBy("_bucket").parquet(f"{out}/base")
-        present = [r[0] for r in spark.read.parquet(f"{out}/base").select("_bucket").distinct().collect()]
+        present = [r[0] for r in spark.read.schema(base.schema).parquet(f"{out}/base").select("_bucket").distinct().collect()]
         _commit_manifest(spark, out, -1, {b: f"{out}/base/_bucket={b}" for b in present})
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -145,7 +144,7 @@ def start_reservation_upsert(spark, t: Tables, out: str, buckets: int = 64, trig
         entries.update({b: f"{path}/_bucket={b}" for b in touched})
         _commit_manifest(spark, out, epoch, entries)
 
-    stream = change_stream(spark, *feed_location(t, "reservation_change"))
+    stream = change_stream(spark, table_paths(t, "reservation_change"))
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", f"{out}/_checkpoints/upsert"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")

@@ -84,7 +84,11 @@ def test_publish_reports_writes_every_report(spark, tmp_path):
     counts = dict(map(tuple, publishing.publish_reports(spark, g, str(tmp_path)).collect()))
     assert counts == {"voyage_occupancy": 3, "voyage_cancellation_rate": 1, "aircraft_type_profit": 2,
                       "voyage_season_profit": 4, "voyage_profit_ranking": 3}
-    assert publishing.published(spark, str(tmp_path)).count() == 5
+    first = {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in publishing.FINISHED_REPORTS}
+    publishing.publish_reports(spark, g, str(tmp_path))
+    for name, report in publishing.FINISHED_REPORTS.items():
+        again = spark.read.parquet(f"{tmp_path}/{name}")
+        assert again.count() == first[name] and again.columns == report(spark, g).columns
 
 
 def test_resume_point_falls_back_on_empty_table(spark):

@@ -63,13 +63,13 @@ def test_stream_equals_batch_across_restarts_and_redelivery(spark, tmp_path):
     out = str(tmp_path / "out")
     first, second = CHANGES[:3], CHANGES[3:] + CHANGES[:1]
     write_feed(spark, feed, [first])
-    queries = redeem.start_tickets_on_redeem(spark, (feed, None), out)
+    queries = redeem.start_tickets_on_redeem(spark, [feed], out)
     for q in queries:
         q.awaitTermination()
     write_feed(spark, feed, [first, second])
     late = [change(7, "update", 4, "redeemed", old_state="expired", place=9, at=at(1, 0))]
     write_feed(spark, feed, [first, second, late])
-    for q in redeem.start_tickets_on_redeem(spark, (feed, None), out):
+    for q in redeem.start_tickets_on_redeem(spark, [feed], out):
         q.awaitTermination()
     got = rows(spark.read.parquet(f"{out}/tickets"))
     t = golden(spark, reservation_change=CHANGES + late)
@@ -81,7 +81,7 @@ def test_stream_equals_batch_across_restarts_and_redelivery(spark, tmp_path):
 def test_hourly_redemptions_count_late_and_repeated_changes_once(spark, tmp_path):
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     write_feed(spark, feed, [CHANGES[:2], CHANGES[2:] + CHANGES[:1]])
-    redeem.redemptions_per_hour_query(spark, (feed, None), out).awaitTermination()
+    redeem.redemptions_per_hour_query(spark, [feed], out).awaitTermination()
     got = rows(spark.read.parquet(redeem.latest_commit(spark, out)))
     assert [(r[0].replace(tzinfo=None), r[1]) for r in got] == [
         (dt.datetime(2025, 1, 1, 3), 1), (dt.datetime(2025, 1, 2, 3), 1), (dt.datetime(2025, 1, 2, 23), 1)]
