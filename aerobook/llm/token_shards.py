@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from aerobook.llm.common import Workspace, arrow_schema
 
-CACHED_CHUNKS = 700_000  # texts between white space whose ids a worker remembers
-CACHED_STEMS = 300_000  # the same without punctuation at their end
+CACHED_CHUNKS = 900_000  # texts between white space whose ids a worker remembers
+CACHED_STEMS = 400_000  # the same without punctuation at their end
 TAIL = "".join(sorted(set(string.punctuation) - {"'"}))
 _encoders: dict[str, "Encoder"] = {}
 
@@ -72,9 +72,12 @@ class Encoder:
             return
         if len(self.stems) > CACHED_STEMS:
             self.stems = {"": b""}
-        marks = self.marks
-        whole = [not x.isascii() or not x[0].isalpha() or any(c in x for c in marks) for x in new]
-        cut = [x if w else x.rstrip(TAIL).lower() for x, w in zip(new, whole)]
+        cut = [x.rstrip(TAIL) for x in new]
+        # Behind a letter or digit punctuation is encoded alone; other signs would join it.
+        cut = [y if y[-1:].isalnum() else x for x, y in zip(new, cut)]
+        for mark in self.marks:
+            cut = [x if mark in x else y for x, y in zip(new, cut)]
+        cut = [y.lower() if y.isascii() and y.isalpha() else y for y in cut]
         tails = [x[len(y):] for x, y in zip(new, cut)]
         stems = {x for x in (*cut, *set(tails)) if x not in self.stems}
         plain = {x for x in stems if x.isascii() and x.isalpha()}
