@@ -38,7 +38,7 @@ def encoded(column: pa.Array) -> list[bytes]:
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
 
 
-def groups_of_bytes(texts: list[bytes], most: int = 1 << 23) -> Iterator[tuple[int, int]]:
+def groups_of_bytes(texts: list[bytes], most: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Cut a batch into stretches of about ``most`` bytes, one text at least."""
     begin, held = 0, 0
     for i, text in enumerate(texts):
