@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerobook.schema import BOOKING_TABLES, SPECS, TableSpec
 from aerobook.session import new_run_dir
@@ -233,3 +234,13 @@ def quarantine_invalid_rows(spark, source, output_dir: str | None = None) -> Dat
                                   F.count_if(F.col("row_status") == "rejected").alias("rows_rejected"))
                       .select(F.lit(spec.name).alias("table_name"), "rows_kept", "rows_rejected"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def clean_tables(spark, folder: str) -> Tables:
+    """The kept rows of a finished ``quarantine_invalid_rows`` run, as a snapshot."""
+    frames = {}
+    for spec in BOOKING_TABLES:
+        stored = T.StructType([*spec.struct, T.StructField("row_status", T.StringType())])
+        frames[spec.name] = (spark.read.schema(stored).parquet(f"{folder}/{spec.name}")
+                             .where(F.col("row_status") == "clean").select(*spec.column_names))
+    return Tables(spark, None, frames)

@@ -125,3 +125,29 @@ FROM reservation r JOIN flight f USING (flight_id)
 WHERE r.customer_id IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(DISTINCT r.reservation_id) > 1
 """
+
+
+def plan_next_quarter(spark, source) -> DataFrame:
+    """Next quarter's flights, repeated from last year's on the same weekday and time (364 days on).
+
+    The quarter is the one after that of the latest departure. A voyage flies once a day at most, and
+    so does an aircraft; aircraft come from the voyage's planned type. Earlier departures go first,
+    then smaller flight ids. Since no aircraft gets free again on a day, the n-th voyage of a type on
+    a day takes the n-th aircraft of that type, and flights beyond the fleet are left out.
+    """
+    t = Tables.of(spark, source)
+    begin = F.add_months(F.trunc(t.flight.agg(F.max("departure_datetime")).scalar(), "quarter"), 3)
+    year = F.expr("INTERVAL 364 DAYS")
+    old = F.col("departure_datetime")
+    repeated = (flights(t, "voyage_id", "raw_estimated_cost", "departure_datetime")
+                .where((old >= begin.cast("timestamp_ntz") - year) & (old < F.add_months(begin, 3).cast("timestamp_ntz") - year))
+                .withColumn("departure_datetime", old + year).withColumn("day", F.to_date("departure_datetime"))
+                .join(t.rows("voyage", "voyage_id", "aircraft_type_id"), "voyage_id"))
+    turn = ["departure_datetime", "flight_id"]
+    daily = (repeated.withColumn("_nth", F.row_number().over(Window.partitionBy("voyage_id", "day").orderBy(*turn)))
+             .where("_nth = 1")
+             .withColumn("_nth", F.row_number().over(Window.partitionBy("aircraft_type_id", "day").orderBy(*turn))))
+    fleet = t.rows("aircraft", "aircraft_id", "aircraft_type_id").withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("aircraft_type_id").orderBy("aircraft_id")))
+    return daily.join(fleet, ["aircraft_type_id", "_nth"]).select(
+        F.col("flight_id").alias("source_flight_id"), "voyage_id", "aircraft_id", "raw_estimated_cost", "departure_datetime")

@@ -1,4 +1,4 @@
-"""Declarative description of the eight booking tables and the two feeds.
+"""Declarative description of the eight booking tables and of what is delivered beside them.
 
 One description drives the readers (explicit schemas, never inferred), the
 column defaults of inserts and every integrity rule.
@@ -123,9 +123,12 @@ BOOKING_REQUEST = TableSpec(
     optional=("ticket_id", "reservation_id", "flight_id", "customer_id", "payload",
               "tickets", "new_departure"),
 )
+TICKET_PRICE = TableSpec("ticket_price", (("ticket_id", L), ("price", I)), optional=("price",))
+# Delivered text files with new routes, one row per file.
+ROUTE_FILE = TableSpec("route_file", (("file_id", L), ("format", S), ("content", S)))
 
 # The eight booking tables, parents before children.
 BOOKING_TABLES = (AIRCRAFT_TYPE, AIRCRAFT_PLACES, AIRCRAFT, VOYAGE, PASSENGER, FLIGHT,
                   RESERVATION, TICKET)
-FEEDS = (RESERVATION_CHANGE, BOOKING_REQUEST)
+FEEDS = (RESERVATION_CHANGE, BOOKING_REQUEST, TICKET_PRICE, ROUTE_FILE)
 SPECS = {spec.name: spec for spec in BOOKING_TABLES + FEEDS}

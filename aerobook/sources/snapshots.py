@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.schema import SPECS
+from aerobook.session import file_status
 from aerobook.tables import Tables
 
 MANIFEST = "_manifest"
@@ -65,9 +66,11 @@ class SnapshotWriter:
         for name in SPECS:
             if name not in self.entries:
                 try:
-                    rows.append((name, table_paths(self.base, name)))
+                    paths = table_paths(self.base, name)
                 except ValueError:
                     continue
+                if file_status(self.spark, paths[0]) is not None:  # not every folder holds every table
+                    rows.append((name, paths))
         manifest = self.spark.createDataFrame(rows, "table_name string, paths array<string>")
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.out}/{MANIFEST}")
         return read_snapshot(self.spark, self.out)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 
 
 def norm(value):
@@ -9,6 +10,8 @@ def norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 5)
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone().replace(tzinfo=None)  # local time, as Spark collects timestamps
     if isinstance(value, list):
         return tuple(norm(v) for v in value)
     return value
