@@ -20,7 +20,9 @@ from aerobook.llm.common import Workspace, arrow_schema
 
 SAMPLE = 20_000  # vectors that the tree is fitted on
 BRANCHES = 16
+LEAVES = 128  # a node with less than this part of the sample isn't split, so visits don't grow with the table
 ROWS_IN_PART = 4096  # vectors, or queries, of one leaf that meet in one task
+QUERIES_AT_ONCE = 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -32,6 +34,7 @@ class MeansTree:
 
     def __init__(self, points: np.ndarray, least: int = 64):
         random = np.random.default_rng(5)
+        least = max(least, len(points) // LEAVES)
         self.centres, self.children, self.leaf = [points.mean(0)], [[]], []
         waiting = [(0, points)]
         while waiting:
@@ -169,15 +172,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
             ids, first = np.unique(ids, return_index=True)
             own = own[first]
             plain, norms = unit(own), np.sqrt((own * own).sum(1))
-            for query, raw in zip(seeking["id"].to_pylist(), seeking["v"].to_pylist()):
-                v = np.frombuffer(raw)
-                near = np.round(plain @ (v / np.linalg.norm(v)), 12)  # equal vectors tie in spite of rounding
-                near[ids == query] = -2
-                best = np.flatnonzero(near >= -np.partition(-near, k - 1)[k - 1]) if len(near) > k else np.arange(len(near))
-                best = best[np.lexsort((ids[best], -near[best]))][:k]
-                exact = (own[best] * v).sum(1) / (norms[best] * np.sqrt((v * v).sum()))
-                out += [(query, i, s) for i, s in zip(ids[best].tolist(), exact.tolist()) if i != query]
-        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out) if out else ([], [], []), found_schema)], schema=found_schema)
+            names = seeking["id"].to_numpy()
+            wanted = np.frombuffer(b"".join(seeking["v"].to_pylist())).reshape(-1, length)
+            for at in range(0, len(names), QUERIES_AT_ONCE):
+                name, v = names[at:at + QUERIES_AT_ONCE], wanted[at:at + QUERIES_AT_ONCE]
+                near = np.round(unit(v) @ plain.T, 12)  # equal vectors tie in spite of rounding
+                near[name[:, None] == ids] = -2
+                least = -np.partition(-near, k - 1, axis=1)[:, k - 1:k] if len(ids) > k else -2
+                query, row = np.nonzero((near >= least) & (near > -2))
+                order = np.lexsort((row, -near[query, row], query))
+                query, row = query[order], row[order]
+                first_k = np.arange(len(query)) - np.searchsorted(query, query) < k
+                query, row = query[first_k], row[first_k]
+                exact = (own[row] * v[query]).sum(1) / (norms[row] * np.sqrt((v * v).sum(1))[query])
+                out.append((name[query], ids[row], exact))
+        columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
+        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(columns, found_schema)], schema=found_schema)
 
     keys = ["leaf", "rp", "qp"]
     found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(compare, f"query_id {kind}, id {kind}, score double")
