@@ -5,16 +5,14 @@ range-partitioned on the ordering key and sorted within each range; inside
 a range, ``monotonically_increasing_id`` counts rows consecutively from the
 range's base. The ranged rows are checkpointed to the shared checkpoint
 folder, so counting them and numbering them read the same materialised
-rows. The per-range counts (one number per range, bounded by the number of
-partitions) give each range its offset. For a unique ordering key the
+rows. The per-range counts (one row per range, so as many as partitions)
+give each range its offset. For a unique ordering key the
 result is deterministic.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobook.session import shared_root
@@ -36,10 +34,9 @@ def assign_ids(df: DataFrame, order_by: list[str], id_column: str, start: Column
     located = ranged.select("*", mid.alias("_mid")).select(
         "*", F.shiftright("_mid", _ROW_BITS).alias("_range"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_pos")).checkpoint()
-    sizes = sorted((r[0], r[1]) for r in located.groupBy("_range").count().collect())
-    offsets = dict(zip([k for k, _ in sizes], [0] + list(accumulate(n for _, n in sizes))[:-1]))
-    offset = (F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_range"))
-              if offsets else F.lit(0))
+    ranges = located.groupBy("_range").agg(F.count("*").alias("_rows"))
+    offsets = ranges.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"))
     base = start if isinstance(start, Column) else F.lit(start)
-    return (located.withColumn(id_column, (base + offset + F.col("_pos") + 1).cast("bigint"))
-            .drop("_mid", "_range", "_pos"))
+    return (located.join(F.broadcast(offsets), "_range")
+            .withColumn(id_column, (base + F.col("_before") + F.col("_pos") + 1).cast("bigint"))
+            .drop("_mid", "_range", "_pos", "_before"))

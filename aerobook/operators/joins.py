@@ -42,15 +42,18 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, limit: int
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                            hot_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+                            hot_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS,
+                            counted: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (one row per key) on ``key``, joining hot keys apart.
 
     Rows of keys that hold more than ``hot_rows`` rows of ``big`` are joined
     against a broadcast of just those keys' rows of ``small`` (at most
     ``limit`` rows), so they are never shuffled into one task; all other rows
-    take the ordinary join. ``how`` is ``inner`` or ``left``.
+    take the ordinary join. ``how`` is ``inner`` or ``left``. ``counted`` is a
+    plain table that ``big`` comes from: keys are counted there, so the work behind
+    ``big`` is done once.
     """
-    hot = hot_keys(big, key, hot_rows, limit)
+    hot = hot_keys(big if counted is None else counted, key, hot_rows, limit)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

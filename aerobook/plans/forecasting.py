@@ -2,9 +2,9 @@
 that open reservations are cancelled.
 
 Both are fitted with grouped aggregations over the whole history, so the
-work is spread over the cluster: the demand model is a per-voyage
-least-squares line over monthly ticket counts (closed form from sums), and
-the cancellation model is a logistic regression from Spark ML over
+work is spread over the cluster: the demand model is a per-voyage mean and
+damped trend of monthly ticket counts (closed form from sums), and the
+cancellation model is a logistic regression from Spark ML over
 smoothed historical cancellation rates.
 """
 
@@ -34,60 +34,61 @@ def monthly_ticket_counts(t: Tables) -> DataFrame:
             .select("voyage_id", "month_index", F.coalesce("tickets", F.lit(0)).cast("double").alias("tickets")))
 
 
-def forecast_from_history(history: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
-    """Least-squares trend over each voyage's last ``window`` months, projected ``horizon`` months ahead.
+def forecast_from_history(history: DataFrame, horizon: int = 3) -> DataFrame:
+    """Each voyage's mean over its whole history plus a damped trend, ``horizon`` months ahead.
 
-    ``history`` has (voyage_id, month_index, tickets). The line is fitted
-    from per-voyage sums, so no voyage's history is gathered in one place.
-    Forecasts are clipped at zero.
+    ``history`` has (voyage_id, month_index, tickets). The slope of the least-squares line is
+    multiplied by the share of variance that the line explains, so a steady trend goes on and noise
+    does not. All comes from per-voyage sums. Forecasts are clipped at zero.
     """
     end = history.agg(F.max("month_index")).scalar()
-    recent = history.where(F.col("month_index") > end - window).withColumn("x", F.col("month_index") - F.lit(end))
-    fit = recent.groupBy("voyage_id").agg(
-        F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("tickets").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("tickets")).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    ahead = fit.select("voyage_id", "slope", "intercept",
+    x, y = F.col("month_index") - F.lit(end), F.col("tickets")
+    fit = history.groupBy("voyage_id").agg(
+        F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"), F.covar_pop(x, y).alias("xy"),
+        F.var_pop(x).alias("xx"), F.var_pop(y).alias("yy"))
+    explained = F.col("xy") * F.col("xy") / (F.col("xx") * F.col("yy"))
+    trend = F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.col("xx") * explained).otherwise(0.0)
+    ahead = fit.select("voyage_id", "mean_x", "mean_y", trend.alias("monthly_trend"),
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     month = F.lit(end) + F.col("step")
     return ahead.select(
         "voyage_id",
         F.make_date((month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("step")).alias("forecast_tickets"),
-        F.col("slope").alias("monthly_trend"))
+        F.greatest(F.lit(0.0), F.col("mean_y") + F.col("monthly_trend") * (F.col("step") - F.col("mean_x"))).alias("forecast_tickets"),
+        "monthly_trend")
 
 
-def voyage_demand_forecast(spark, source, horizon: int = 3, window: int = 12) -> DataFrame:
+def voyage_demand_forecast(spark, source, horizon: int = 3) -> DataFrame:
     """Forecast tickets per voyage for each month of the next quarter.
 
     History is the monthly count of tickets (returned ones included) by
-    departure month; the forecast extends each voyage's recent trend.
-    Columns: voyage_id, forecast_month (first day), forecast_tickets,
-    monthly_trend.
+    departure month. Columns: voyage_id, forecast_month (first day),
+    forecast_tickets, monthly_trend.
     """
-    t = Tables.of(spark, source)
-    return forecast_from_history(monthly_ticket_counts(t), horizon, window)
+    return forecast_from_history(monthly_ticket_counts(Tables.of(spark, source)), horizon)
 
 
 def reservation_features(t: Tables) -> DataFrame:
-    """Per reservation: its label and leave-one-out, smoothed cancellation rates
-    of its customer, flight and voyage, plus the customer's booking volume."""
+    """Per reservation: its label, the smoothed cancellation rates of its customer, flight and voyage,
+    and how many past reservations its customer has.
+
+    Only past reservations count in a rate. They fall into two halves, and a past reservation takes
+    its rates from the other half, so a rate never holds the answer it predicts.
+    """
     res = t.rows("reservation", "reservation_id", "customer_id", "flight_id", "is_cancelled", "state", by="flight_id")
-    res = res.join(flights(t, "voyage_id"), "flight_id", "left")
-    label = F.col("is_cancelled").cast("double")
-    prior = res.agg(F.avg(label)).first()[0] or 0.0
-    rows = res.withColumn("label", label)
+    rows = (res.join(flights(t, "voyage_id"), "flight_id", "left")
+            .withColumn("label", F.col("is_cancelled").cast("double"))
+            .withColumn("half", F.when(~is_open(), F.pmod(F.xxhash64("reservation_id"), F.lit(2)))))
+    prior = res.where(~is_open()).agg(F.avg(F.col("is_cancelled").cast("double"))).first()[0] or 0.0
     for key in ("customer_id", "flight_id", "voyage_id"):
-        stats = (rows.where(F.col(key).isNotNull()).groupBy(key)
-                 .agg(F.sum("label").alias(f"{key}_c"), F.count("*").alias(f"{key}_n")))
-        rows = join_splitting_hot_keys(rows, stats, key, "left")
-        # Leave the row's own label out, so a rate never sees the answer it predicts.
-        c = F.coalesce(F.col(f"{key}_c"), F.lit(0.0)) - F.when(F.col(key).isNotNull(), F.col("label")).otherwise(0.0)
-        n = F.coalesce(F.col(f"{key}_n"), F.lit(0)) - F.when(F.col(key).isNotNull(), F.lit(1)).otherwise(0)
-        rows = rows.withColumn(f"{key}_rate", (c + F.lit(prior * 10.0)) / (n + F.lit(10.0))) \
-            .withColumn(f"{key}_volume", F.log1p(n.cast("double"))).drop(f"{key}_c", f"{key}_n")
+        stats = (rows.where(F.col(key).isNotNull() & F.col("half").isNotNull()).groupBy(key)
+                 .agg(*[F.sum(F.when(F.col("half") == i, F.col("label"))).alias(f"_c{i}") for i in (0, 1)],
+                      *[F.count_if(F.col("half") == i).alias(f"_n{i}") for i in (0, 1)]))
+        rows = join_splitting_hot_keys(rows, stats, key, "left", counted=res if key in res.columns else None)
+        known = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+        other = lambda c: sum(F.when(F.col("half") == i, 0.0).otherwise(known(f"{c}{i}")) for i in (0, 1))
+        rows = (rows.withColumn(f"{key}_rate", (other("_c") + F.lit(prior * 10.0)) / (other("_n") + F.lit(10.0)))
+                .withColumn(f"{key}_volume", F.log1p(known("_n0") + known("_n1"))).drop("_c0", "_c1", "_n0", "_n1"))
     return rows
 
 
@@ -104,7 +105,7 @@ def cancellation_risk_scores(spark, source, max_iter: int = 25) -> DataFrame:
 
     Closed reservations (cancelled, paid or expired) are the training
     history, labelled by their cancellation flag. Features are smoothed
-    leave-one-out cancellation rates of the reservation's customer, flight
+    cancellation rates of the reservation's customer, flight
     and voyage and the customer's booking volume; a logistic regression
     fitted with Spark ML scores every open reservation.
     """

@@ -137,7 +137,7 @@ def flight_manifest(spark, source, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
                .groupBy("flight_id", "ticket_id", "departure_datetime", "place", "customer_id")
                .agg(F.min_by("service_class", "aircraft_places_id").alias("service_class")))
     people = t.rows("passenger", "customer_id", "surname", "firstname")
-    return (join_splitting_hot_keys(classed, people, "customer_id", "left", hot_rows)
+    return (join_splitting_hot_keys(classed, people, "customer_id", "left", hot_rows, counted=t.ticket)
             .select("ticket_id", "flight_id", "departure_datetime", "place", "customer_id",
                     "surname", "firstname", "service_class"))
 

@@ -60,14 +60,17 @@ def build_session(master: str | None = None, app_name: str = "aerobook",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for snapshots, checkpoints and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``. A session without that
-    setting (a local run or a test) gets a fresh local folder, which is then
-    also registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``. A local session without
+    that setting gets a fresh local folder, which is then also registered as the
+    checkpoint folder; on a cluster, executors would not share it, so the setting
+    is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="aerobook-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -25,8 +25,11 @@ FACT_TABLES = ("flight", "reservation", "ticket")
 def write_bucketed(df: DataFrame, table: str, path: str, key: str | None = "flight_id", buckets: int = 8) -> None:
     """Write ``df`` as catalog table ``table`` at ``path``, bucketed and sorted on ``key``.
 
-    With ``key=None`` the table is written plain, undoing the layout.
+    Rows of one bucket meet before the write, so there is one file per bucket. With
+    ``key=None`` the table is written plain, undoing the layout.
     """
+    if key is not None:
+        df = df.repartition(buckets, key)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if key is not None:
         writer = writer.bucketBy(buckets, key).sortBy(key)

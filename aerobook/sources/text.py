@@ -1,30 +1,38 @@
 """Loading headerless delimited text into typed tables.
 
 Two formats are read. Text mode: one row per line, fields split on commas
-with no quoting, ``\\N`` for null, an empty field kept as empty text and the
-word NULL kept as text. Quoted CSV: fields may be double-quoted to hold
-commas and quotes. Schemas are always given, never inferred (inference
-would turn a phone such as +7900 into a number). Lines that do not fit the
+with no quoting, ``\\N`` for null, a backslash before a comma or backslash of
+the text, an empty field kept as empty text and the word NULL kept as text.
+Quoted CSV: fields may be double-quoted to hold commas, quotes and line
+breaks; an empty field is null, but an empty quoted one is empty text.
+Schemas are always given, never inferred (inference would turn a phone such as +7900 into a number). Lines that do not fit the
 schema are either refused (all or nothing) or quarantined with their file
 and line number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobook.operators.ids import assign_ids
-from aerobook.schema import TableSpec
+from aerobook.schema import SPECS, TableSpec
+from aerobook.sources.catalog import create_tables
+from aerobook.sources.snapshots import SnapshotWriter
+from aerobook.tables import Tables, union_all
 
 TEXT_NULL = r"\N"
+TEXT_FIELD = r"(?s),((?:[^\\,]++|\\.?)*+)"  # a comma and the field behind it
 
 
-def _field(parts: Column, i: int, null_marker: str | None) -> Column:
-    value = F.get(parts, i)
-    return F.when(value == F.lit(null_marker), F.lit(None)).otherwise(value) if null_marker else value
+def text_value(raw: Column) -> Column:
+    """A field of text mode; pairs of backslashes are set apart first, so no escape starts inside one."""
+    plain = F.split(raw, r"\\\\")
+    for escaped, character in ((r"\n", "\n"), (r"\r", "\r"), (r"\t", "\t"), (r"\,", ",")):
+        plain = F.transform(plain, lambda x: F.replace(x, F.lit(escaped), F.lit(character)))
+    return F.when(raw != F.lit(TEXT_NULL), F.array_join(plain, "\\"))
 
 
 def read_lines(spark, path: str) -> DataFrame:
@@ -50,7 +58,7 @@ def read_lines(spark, path: str) -> DataFrame:
 
 
 def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None,
-                     null_marker: str | None = TEXT_NULL, null_value: str | None = None) -> DataFrame:
+                     null_value: str | None = None) -> DataFrame:
     """Split text-mode lines into typed columns plus an ``_error`` reason.
 
     ``_error`` is null for a good line, else ``field_count`` or
@@ -59,18 +67,20 @@ def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | Non
     """
     cols = columns or spec.column_names
     types = dict(spec.columns)
-    parts = F.split(F.col("value"), ",", -1)
+    values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(TEXT_FIELD), F.lit(1)), text_value)
+    # Exploding an array of one element keeps the optimizer from splitting the line again for each column.
+    lines = lines.select("*", F.explode(F.array(values)).alias("_fields"))
     fields = []
     for i, c in enumerate(cols):
-        raw = _field(parts, i, null_marker)
+        raw = F.get("_fields", F.lit(i))
         if null_value is not None:
             raw = F.when(raw == F.lit(null_value), F.lit(None)).otherwise(raw)
         fields.append((c, raw))
     typed = [raw.try_cast(types[c]).alias(c) for c, raw in fields]
     failures = [F.when(raw.isNotNull() & raw.try_cast(types[c]).isNull(), F.lit(f"cast:{c}"))
                 for c, raw in fields]
-    error = F.when(F.size(parts) != len(cols), F.lit("field_count")).otherwise(F.coalesce(*failures))
-    return lines.select("*", *typed, error.alias("_error"))
+    error = F.when(F.size("_fields") != len(cols), F.lit("field_count")).otherwise(F.coalesce(*failures))
+    return lines.select("*", *typed, error.alias("_error")).drop("_fields")
 
 
 def load_delimited(spark, path: str, spec: TableSpec, columns: list[str] | None = None,
@@ -88,9 +98,13 @@ def load_delimited(spark, path: str, spec: TableSpec, columns: list[str] | None
 
 
 def load_quoted_csv(spark, path: str, spec: TableSpec) -> DataFrame:
-    """Read a quoted CSV file (fields may hold commas and doubled quotes); fails on a bad line."""
+    """Read a quoted CSV file (fields may hold commas, doubled quotes and line breaks); fails on a bad line.
+
+    Each file is read by one task, so large deliveries should come in several files.
+    """
     return (spark.read.schema(spec.struct)
-            .options(header="false", quote='"', escape='"', mode="FAILFAST", multiLine="false",
+            .options(header="false", quote='"', escape='"', mode="FAILFAST", multiLine="true",
+                     nullValue="\0", emptyValue="",  # so that only an unquoted empty field is null
                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
             .csv(path))
 
@@ -121,28 +135,32 @@ def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*out)
 
 
-def import_text_tables(spark, files: dict[str, str], specs: dict[str, TableSpec], out: str) -> DataFrame:
-    """Import text-mode extracts, appending good lines and quarantining the rest.
+def import_text_tables(spark, files: dict[str, str], specs: dict[str, TableSpec], out: str,
+                       base: Tables | None = None) -> DataFrame:
+    """Append text-mode extracts to the tables of ``base``, quarantining lines that do not fit.
 
-    ``files`` maps table name to a file or folder of text-mode lines. Good
-    lines are appended to ``<out>/<table>.parquet``; bad ones go, as raw
-    text with file and line number, to ``<out>/quarantine.parquet``.
-    Returns rows_loaded and rows_rejected per table.
+    ``files`` maps table name to a file or folder of text-mode lines. The tables
+    with the good lines added (to empty ones without ``base``) are committed as a
+    snapshot in ``out``, a folder of its own for each import; bad lines go, as raw
+    text with file and line number, to ``<out>/quarantine.parquet``. Returns
+    rows_loaded and rows_rejected per table.
     """
-    tallies = []
+    empty = {name: spark.createDataFrame([], specs[name].struct) for name in files}
+    writer = SnapshotWriter(spark, base or Tables(spark, None, empty), out)
+    added, refused = {}, []
     for name, path in files.items():
-        spec = specs[name]
-        parsed = parse_text_lines(read_lines(spark, path), spec)
-        parsed.where(F.col("_error").isNull()).select(*spec.column_names) \
-            .write.mode("append").parquet(f"{out}/{name}.parquet")
-        (parsed.where(F.col("_error").isNotNull())
-         .select(F.lit(name).alias("table_name"), "file_path", "line_number",
-                 F.col("value").alias("raw_line"), F.col("_error").alias("reason"))
-         .write.mode("append").parquet(f"{out}/quarantine.parquet"))
-        tallies.append(parsed.agg(F.count_if(F.col("_error").isNull()).alias("rows_loaded"),
-                                  F.count_if(F.col("_error").isNotNull()).alias("rows_rejected"))
-                       .select(F.lit(name).alias("table_name"), "rows_loaded", "rows_rejected"))
-    return reduce(DataFrame.unionByName, tallies)
+        parsed = parse_text_lines(read_lines(spark, path), specs[name])
+        added[name] = writer.append(name, parsed.where("_error IS NULL"))
+        refused.append(parsed.where("_error IS NOT NULL")
+                       .select(F.lit(name).alias("table_name"), "file_path", "line_number",
+                               F.col("value").alias("raw_line"), F.col("_error").alias("reason")))
+    refused = spark.read.schema(refused[0].schema).parquet(writer.write_side("quarantine", union_all(refused)))
+    writer.commit()
+    loaded = union_all([spark.read.schema(specs[name].struct).parquet(path).agg(F.count("*").alias("rows_loaded"))
+                        .select(F.lit(name).alias("table_name"), "rows_loaded") for name, path in added.items()])
+    rejected = refused.groupBy("table_name").agg(F.count("*").alias("rows"))
+    return (loaded.join(rejected, "table_name", "left")
+            .select("table_name", "rows_loaded", F.coalesce("rows", F.lit(0)).alias("rows_rejected")))
 
 
 # Seed files of the fleet, seat classes, routes and customers: file name,
@@ -156,21 +174,22 @@ SEED_FILES = {
 }
 
 
-def load_seed_tables(spark, folder: str, out: str, null_value: str | None = None) -> DataFrame:
+def load_seed_tables(spark, folder: str, out: str, null_value: str | None = None,
+                     database: str | None = None) -> DataFrame:
     """Load the five seed files of ``folder`` into typed tables, all or nothing.
 
     Every file is read with its schema; a file that does not parse stops
     the load before anything is written. Files without ids get ids 1, 2, 3
     ... in line order. The loaded tables are validated (violations are
     written to ``<out>/violations.parquet``), then written parents first
-    into ``<out>`` and committed together by one manifest. Returns the
-    number of lines read per table.
+    into ``<out>`` and committed together by one manifest. The typed tables of
+    ``database`` (a new one by default) are made first, empty, and show the loaded
+    rows once these are committed. Returns the number of lines read per table.
     """
     from aerobook.operators.integrity import validate_booking_tables
-    from aerobook.schema import SPECS
-    from aerobook.sources.snapshots import SnapshotWriter
-    from aerobook.tables import Tables
 
+    database = database or f"aerobook_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, f"{out}/{database}")
     frames = {}
     for name, (file_name, has_id, quoted) in SEED_FILES.items():
         spec = SPECS[name]
@@ -190,6 +209,7 @@ def load_seed_tables(spark, folder: str, out: str, null_value: str | None = None
     for name in SEED_FILES:
         writer.replace(name, frames[name])
     committed = writer.commit()
-    return reduce(DataFrame.unionByName,
-                  [committed[name].agg(F.count("*").alias("rows_loaded"))
-                   .select(F.lit(name).alias("table_name"), "rows_loaded") for name in SEED_FILES])
+    for name in SEED_FILES:
+        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{committed.paths[name][0]}'")
+    return union_all([spark.table(f"{database}.{name}").agg(F.count("*").alias("rows_loaded"))
+                      .select(F.lit(name).alias("table_name"), "rows_loaded") for name in SEED_FILES])

@@ -9,6 +9,7 @@ from aerobook.operators.ids import assign_ids
 from aerobook.plans import forecasting, publishing, reports
 from aerobook.schema import SPECS, VOYAGE
 from aerobook.sources import layout, text
+from aerobook.sources.snapshots import read_snapshot
 from aerobook.tables import Tables
 from tests.golden import golden
 
@@ -43,11 +44,55 @@ def test_bad_line_refuses_the_file(spark, tmp_path):
         text.load_delimited(spark, str(path), SPECS["aircraft_type"])
 
 
-def test_quoted_csv_keeps_commas_and_quotes(spark, tmp_path):
+def test_quoted_csv_keeps_commas_quotes_line_breaks_and_empty_text(spark, tmp_path):
     path = tmp_path / "voyages.csv"
-    path.write_text('1,"Северный, ""экспресс"" №1",Москва,Казань,800,2020-01-01,1\n', encoding="utf-8")
-    row = text.load_quoted_csv(spark, str(path), VOYAGE).first()
-    assert row.title == 'Северный, "экспресс" №1' and row.max_flight_range == 800
+    path.write_text('1,"Северный, ""экспресс""\n№1",Москва,"",800,2020-01-01,1\n2,,"Казань",x,,2020-01-01,1\n', encoding="utf-8")
+    first, second = sorted(text.load_quoted_csv(spark, str(path), VOYAGE).collect())
+    assert first.title == 'Северный, "экспресс"\n№1' and first[3] == "" and first.max_flight_range == 800
+    assert second.title is None and second[2] == "Казань" and second.max_flight_range is None
+
+
+def test_text_mode_escapes(spark, tmp_path):
+    # Made-up line: an escaped comma, pairs of backslashes and an escaped line break.
+    path = tmp_path / "customers.csv"
+    path.write_text("A\\,B,C\\\\,D\\\\\\,E\\\\n,1,2,x\\ny\n", encoding="utf-8")
+    spec = SPECS["passenger"]
+    row = text.load_column_subset(spark, str(path), spec, spec.column_names[1:]).first()
+    assert tuple(row)[1:] == ("A,B", "C\\", "D\\,E\\n", 1, 2, "x\ny")
+
+
+def test_import_adds_to_the_tables(spark, tmp_path):
+    path = tmp_path / "flight.txt"
+    path.write_text("901,1,1,100,2021-01-10 10:00:00\n")
+    base = golden(spark)
+    for i in range(2):  # a repeated import starts from the same tables
+        assert [tuple(r) for r in text.import_text_tables(spark, {"flight": str(path)}, SPECS, str(tmp_path / "out"), base).collect()] \
+            == [("flight", 1, 0)]
+        assert read_snapshot(spark, str(tmp_path / "out")).flight.count() == base.flight.count() + 1
+
+
+def test_seed_files_fill_the_typed_tables(spark, tmp_path):
+    # Made-up seed files of one or two lines each.
+    files = tmp_path / "files"
+    files.mkdir()
+    kinds = {"tinyint": "1", "smallint": "1", "int": "1", "bigint": "1", "date": "2020-01-01", "timestamp_ntz": "2020-01-01 10:00:00"}
+    for name, (file_name, has_id, _) in text.SEED_FILES.items():
+        columns = SPECS[name].columns[0 if has_id else 1:]
+        (files / file_name).write_text(",".join(kinds.get(kind.simpleString(), "a") for _, kind in columns) + "\n")
+    database = f"aerobook_seed_{tmp_path.name}".replace("-", "_")
+    loaded = text.load_seed_tables(spark, str(files), str(tmp_path / "out"), database=database)
+    assert {tuple(r) for r in loaded.collect()} == {(name, 1) for name in text.SEED_FILES}
+    for name in SPECS:
+        if name in text.SEED_FILES:
+            assert spark.table(f"{database}.{name}").count() == 1
+            assert spark.table(f"{database}.{name}").schema == SPECS[name].struct
+    assert spark.table(f"{database}.ticket").count() == 0
+
+
+def test_bucketed_write_makes_one_file_per_bucket(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS aerobook_bucket_test LOCATION '{tmp_path}/db'")
+    layout.write_bucketed(spark.range(0, 1000, 1, 7).withColumnRenamed("id", "flight_id"), "aerobook_bucket_test.t", str(tmp_path / "t"), buckets=5)
+    assert len(list((tmp_path / "t").glob("*.parquet"))) == 5
 
 
 def test_import_quarantines_bad_lines_with_line_numbers(spark, tmp_path):
@@ -115,20 +160,18 @@ def test_forecast_recovers_a_linear_trend(spark):
     assert got[(2, dt.date(2, 2, 1))] == pytest.approx(5.0)
 
 
-def test_forecast_beats_last_value_on_held_out_quarter(spark, sf01):
-    t = Tables(spark, sf01)
-    history = forecasting.monthly_ticket_counts(t)
-    end = history.agg(F.max("month_index")).first()[0]
-    train = history.where(F.col("month_index") <= end - 3)
-    fc = forecasting.forecast_from_history(train, horizon=3)
-    actual = history.where(F.col("month_index") > end - 3).select(
-        "voyage_id", F.make_date((F.col("month_index") / 12).cast("int"), (F.col("month_index") % 12 + 1).cast("int"),
-                                 F.lit(1)).alias("forecast_month"), "tickets")
-    joined = fc.join(actual, ["voyage_id", "forecast_month"])
-    assert joined.count() > 0
-    err = joined.agg(F.avg(F.abs(F.col("forecast_tickets") - F.col("tickets")))).first()[0]
-    scale = joined.agg(F.avg("tickets")).first()[0]
-    assert err == err and err <= max(scale, 1.0) * 3
+def test_forecast_beats_last_value_on_held_out_quarters(spark, sf01):
+    history = forecasting.monthly_ticket_counts(Tables(spark, sf01)).toPandas()
+    end, errors = history.month_index.max(), []
+    for last in (end - 3, end - 6, end - 9):
+        known = history[history.month_index <= last]
+        forecast = forecasting.forecast_from_history(spark.createDataFrame(known)).toPandas()
+        forecast["month_index"] = [d.year * 12 + d.month - 1 for d in forecast.forecast_month]
+        both = forecast.merge(history, on=["voyage_id", "month_index"]).merge(
+            known[known.month_index == last][["voyage_id", "tickets"]], on="voyage_id", suffixes=("", "_last"))
+        errors.append([(both[c] - both.tickets).abs().mean() for c in ("forecast_tickets", "tickets_last")])
+    ours, last_value = (sum(x) for x in zip(*errors))
+    assert 0 < ours < last_value
 
 
 def test_risk_scores_are_probabilities_for_open_reservations(spark, sf01):
@@ -140,6 +183,18 @@ def test_risk_scores_are_probabilities_for_open_reservations(spark, sf01):
     assert 0.0 <= lo <= hi <= 1.0
 
 
+def test_risk_scores_find_customers_who_cancel(spark):
+    # Made-up reservations: customers with an odd number cancel nine times out of ten, others one time out of ten.
+    rows = [(c * 100 + i, c, i, i < 20 and (i % 10 != 0) == (c % 2 == 1), "not_redeemed" if i >= 20 else "redeemed") for c in range(40) for i in range(25)]
+    frame = spark.createDataFrame(rows, "reservation_id long, customer_id long, flight_id long, is_cancelled boolean, state string")
+    empty = golden(spark).flight.limit(0)
+    types = SPECS["reservation"].struct
+    reservation = frame.select(*[(F.col(f.name) if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in types])
+    scores = forecasting.cancellation_risk_scores(spark, Tables(spark, None, {"reservation": reservation, "flight": empty})).collect()
+    odd, even = ([r.cancel_probability for r in scores if r.customer_id % 2 == k] for k in (1, 0))
+    assert len(scores) == 200 and min(odd) > 0.6 > 0.4 > max(even)
+
+
 def test_create_tables_makes_typed_empty_tables(spark, tmp_path):
     from aerobook.sources.catalog import create_tables
     names = create_tables(spark, "aerobook_catalog_test", str(tmp_path / "wh"))
