@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import io
 import string
+import unicodedata
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,15 @@ TAIL = "".join(sorted(set(string.punctuation) - {"'"}))
 _encoders: dict[str, "Encoder"] = {}
 
 
+@cache
+def ends_word(char: str) -> bool:
+    """Whether this is a letter or digit, and still ends in one once the tokenizer has normalised it.
+
+    Some, such as the dotted capital I, become a letter and a mark, and punctuation joins the mark.
+    """
+    return char.isalnum() and unicodedata.normalize("NFC", char).lower()[-1:].isalnum()
+
+
 class Encoder:
     """Encodes with a tokenizer file, each piece of text between blanks once.
 
@@ -74,7 +85,7 @@ class Encoder:
             self.stems = {"": b""}
         cut = [x.rstrip(TAIL) for x in new]
         # Behind a letter or digit punctuation is encoded alone; other signs would join it.
-        cut = [y if y[-1:].isalnum() else x for x, y in zip(new, cut)]
+        cut = [y if ends_word(y[-1:]) else x for x, y in zip(new, cut)]
         for mark in self.marks:
             cut = [x if mark in x else y for x, y in zip(new, cut)]
         cut = [y.lower() if y.isascii() and y.isalpha() else y for y in cut]

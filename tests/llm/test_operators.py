@@ -208,7 +208,8 @@ def test_pieces_are_the_most_probable(spark):
 def test_token_shards_read_back(spark, corpus):
     from tokenizers import Tokenizer
 
-    corpus = corpus + ["Don't it's' x<|endoftext|>. A<|STARTOFTEXT|> İx ΑΣ á. Ab12, x_y\u0085z q...'s ..'ll (A) 'S i̇ a<|endoftext|> a'.. é'! É. e\u0301, a…. 12) ½; --- O'Neill's!"]
+    corpus = corpus + ["Don't it's' x<|endoftext|>. A<|STARTOFTEXT|> İx ΑΣ á. Ab12, x_y\u0085z q...'s ..'ll (A) 'S i̇ a<|endoftext|> a'.. é'! É. e\u0301, a…. 12) ½; --- O'Neill's!",
+                       "SERGİ. \u0915\u095c, \ufb2a!"]
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     manifest = token_shards.write_token_shards(documents(spark, corpus), path, end_id=1)
     got = {r.doc_id: r for r in token_shards.read_token_shards(manifest).collect()}
