@@ -18,38 +18,55 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NEVER_TEXT = frozenset("nav header footer aside form menu dialog button".split())
 CLOSED_BY_BLOCK = frozenset(["p"])
 REPEATABLE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-# Words in class, id or role that mark what stands beside an article.
+# Words in class, id or role that hint at what stands beside an article. "has-sidebar" only tells of a layout,
+# and page builders call every part of a page "...-widget-...".
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|"
-    r"related|recommend\w*|share|sharing|social|comments?|disqus|replies|respond|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|signup|login|pagination|pager|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:"
+    r"(?P<firm>ads?|advert\w*|sponsor\w*|promo\w*|related|recommend\w*|comments?|disqus|replies|respond|cookies?|consent)|"
+    r"(?P<head>header|masthead|banner)|nav\w*|menu|breadcrumbs?|footer|sidebar|share|sharing|social|notice|popup|modal|newsletter|"
+    r"subscribe|signup|login|pagination|pager|(?<![_-])widget|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "score", "chars", "linked")
-
-    def __init__(self, tag: str, parent: "Element | None", dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.score = 0.0
-        self.chars = self.linked = 0
+    """``hint`` is 0 for an element that may hold the article, 1 for one that hardly does, 2 for one that
+    does only if the page has next to no other text; ``hints`` is the largest on the way down to it."""
+
+    __slots__ = ("tag", "parent", "hidden", "hint", "hints", "in_article")
+
+    def __init__(self, tag: str, parent: "Element | None", attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        named = tag not in ("html", "body", "article", "main")
+        self.hidden = bool(parent and parent.hidden or named and attributes and HIDDEN.search(attributes))
+        self.hint = _hint(tag, attributes, self.in_article) if named else 0
+        self.hints = max(self.hint, parent.hints if parent else 0)
+
+    def line(self) -> Iterator["Element"]:
+        """The element and all that it stands in, from the inside out."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
 
 
-def _is_beside(tag: str, attributes: str) -> bool:
-    if tag in NEVER_TEXT:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(BESIDE.search(" ".join(x)) for x in NAMED.findall(attributes))
+def _hint(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in NEVER_TEXT and not (tag == "header" and in_article):  # an article's own header holds its title
+        return 1 if tag in ("form", "header") else 2
+    if not attributes or tag in HEADINGS:  # the id of a heading repeats its words
+        return 0
+    found = [x for names in NAMED.findall(attributes) for x in BESIDE.finditer(" ".join(names))]
+    return max((2 if x["firm"] else 1 for x in found if not (x["head"] and in_article)), default=0)
 
 
 def text_blocks(page: str) -> list[tuple[Element, str, int]]:
-    """Blocks of text in page order: (container, text, characters inside links)."""
-    here = Element("html", None, False)
+    """Visible blocks of text in page order: (container, text, characters inside links)."""
+    here = Element("html", None)
     blocks: list[tuple[Element, str, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -57,7 +74,7 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not here.dropped:
+        if text and not here.hidden:
             blocks.append((here, text, min(linked, len(text))))
         parts.clear()
         linked = 0
@@ -90,10 +107,12 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
                 in_link = not ends
             if tag == "br":
                 parts.append(" ")
-            elif not ends and _is_beside(tag, found[4]):  # an element in a line that hides its text
-                end_block()
-                here = Element(tag, here, True)
-            elif ends and here.dropped and here.tag == tag:
+            elif not ends and tag not in VOID and found[4]:
+                inner = Element(tag, here, found[4])
+                if inner.hint or inner.hidden and not here.hidden:  # an element in a line that isn't part of it
+                    end_block()
+                    here = inner
+            elif ends and here.tag == tag:
                 end_block()
                 here = here.parent
             continue
@@ -111,44 +130,61 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
         if tag in REPEATABLE:
             close(["", *REPEATABLE[tag].split()])
         if tag not in VOID:
-            here = Element(tag, here, here.dropped or _is_beside(tag, found[4]))
+            here = Element(tag, here, found[4])
     add(page[at:])
     end_block()
     return blocks
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: blocks of the best container and of its good siblings, in page order."""
-    blocks = text_blocks(page or "")
-    scored: dict[int, Element] = {}
+def best_container(blocks: list[tuple[Element, str, int]]) -> tuple[Element | None, dict[Element, float]]:
+    """The container with the best score, and the scores: much text, many commas and few links."""
+    score: dict[Element, float] = {}
+    size: dict[Element, list[int]] = {}
     for element, text, linked in blocks:
-        plain = 1 - linked / len(text)
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * plain
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         holder = element.parent if element.tag not in ("article", "main", "section", "div", "body", "html") else element
-        node, share = holder or element, 1.0
-        while node:
+        share = 1.0
+        for node in (holder or element).line():
             if share > 0.2:
-                node.score += points * share
-                scored[id(node)] = node
+                score[node] = score.get(node, 0) + points * share
                 share /= 2
-            node.chars += len(text)
-            node.linked += linked
-            node = node.parent
-    if not scored:
+            sizes = size.setdefault(node, [0, 0])
+            sizes[0] += len(text)
+            sizes[1] += linked
+    worth = {x: points * (1 - size[x][1] / size[x][0]) for x, points in score.items()}
+    return max(worth, key=worth.get, default=None), worth
+
+
+def article_blocks(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks that don't stand beside the article. A hint doesn't count for what holds the article itself."""
+    plain = [x for x in blocks if not x[0].hints]
+    if len(plain) == len(blocks):
+        return blocks
+    best, worth = best_container(plain)
+    least = worth[best] if best else 0
+    holds: set[Element] = set()
+    inner = [x for x in blocks if x[0].in_article and x[0].hints < 2]
+    if inner and not any(x[0].in_article for x in plain):
+        holds.update(best_container(inner)[0].line())
+    other, worth = best_container(blocks)
+    if not plain or worth[other] > least * (10 if other.hints == 2 else 4):
+        holds.update(other.line())
+    return [x for x in blocks if not x[0].hints or all(not e.hint or e in holds for e in x[0].line())]
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: blocks of the best container and of its good siblings, in page order."""
+    blocks = article_blocks(text_blocks(page or ""))
+    best, worth = best_container(blocks)
+    if not best:
         return ""
-    worth = {k: x.score * (1 - x.linked / max(1, x.chars)) for k, x in scored.items()}
-    best = scored[max(worth, key=worth.get)]
-    least = max(10.0, worth[id(best)] / 5)
-    kept = {id(best)} | {k for k, x in scored.items() if x.parent is best.parent and worth[k] >= least}
+    least = max(10.0, worth[best] / 5)
+    kept = {best} | {x for x in worth if x.parent is best.parent and worth[x] >= least}
 
-    def inside(element: Element | None, text: str, linked: int) -> bool:
+    def inside(element: Element, text: str, linked: int) -> bool:
         if best.parent and element.parent is best.parent and element.tag == "p":  # a paragraph beside the container
             return len(text) > 80 and linked < len(text) / 4
-        while element:
-            if id(element) in kept:
-                return True
-            element = element.parent
-        return False
+        return any(x in kept for x in element.line())
 
     return "\n\n".join(text for element, text, linked in blocks if inside(element, text, linked))
 

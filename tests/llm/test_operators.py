@@ -107,6 +107,18 @@ def test_main_text():
     assert main_text.main_text("<p>" * 5000 + "deep" + "<div>" * 5000 + "er").startswith("deep")
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content has-sidebar"', 'div class="layout-sidebar"', 'div id="search-page"', 'form id="aspnet"', 'div class="social"',
+    'div class="elementor-widget elementor-widget-text-editor"'])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_wrapper_names_do_not_hide_the_article(wrapper, holder):
+    parts = ["Title", "One, two, three and so on, as a paragraph goes. " * 4, "Short end."]
+    page = (f"<body><nav>Menu</nav><{wrapper}><{holder}><h1 id='social-title'>{parts[0]}</h1><p>{parts[1]}</p>"
+            f"<p><img class='banner' src=x>{parts[2]}</p></{holder}><div class='sidebar'><p>Beside, not long</p></div>"
+            f"</{wrapper.split()[0]}><footer>End</footer>")
+    assert main_text.main_text(page) == "\n\n".join(x.strip() for x in parts)
+
+
 def test_page_texts_handle_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>Text</p>"), (1, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, main_text.extract_main_text(pages).collect())) == sorted(map(str, [
