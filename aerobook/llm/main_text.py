@@ -29,6 +29,8 @@ BESIDE = re.compile(
     r"(?P<firm>ads?|advert\w*|sponsor\w*|promo\w*|related|recommend\w*|comments?|disqus|replies|respond|cookies?|consent)|"
     r"(?P<head>header|masthead|banner)|nav\w*|menu|breadcrumbs?|footer|sidebar|share|sharing|social|notice|popup|modal|newsletter|"
     r"subscribe|signup|login|pagination|pager|(?<![_-])widget|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
+# Words in class or id of an element that holds a whole article.
+CONTENT = re.compile(r"(?:^|[\s_-])(?:(article|post|entry|story)|content|main)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -37,14 +39,18 @@ class Element:
     """``hint`` is 0 for an element that may hold the article, 1 for one that hardly does, 2 for one that
     does only if the page has next to no other text; ``hints`` is the largest on the way down to it."""
 
-    __slots__ = ("tag", "parent", "hidden", "hint", "hints", "in_article")
+    __slots__ = ("tag", "parent", "hidden", "hint", "hints", "in_article", "content", "own_header")
 
     def __init__(self, tag: str, parent: "Element | None", attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
         named = tag not in ("html", "body", "article", "main")
         self.hidden = bool(parent and parent.hidden or named and attributes and HIDDEN.search(attributes))
-        self.hint = _hint(tag, attributes, self.in_article) if named else 0
+        found = [y for x in NAMED.findall(attributes) for y in CONTENT.finditer(" ".join(x))] if tag in ("div", "section", "td") else []
+        self.content = bool(found)
+        # "content" and "main" may also name what holds the whole page with its header.
+        self.own_header = self.in_article or bool(parent and parent.own_header) or any(x[1] for x in found)
+        self.hint = _hint(tag, attributes, self.own_header) if named else 0
         self.hints = max(self.hint, parent.hints if parent else 0)
 
     def line(self) -> Iterator["Element"]:
@@ -55,13 +61,13 @@ class Element:
             node = node.parent
 
 
-def _hint(tag: str, attributes: str, in_article: bool) -> int:
-    if tag in NEVER_TEXT and not (tag == "header" and in_article):  # an article's own header holds its title
+def _hint(tag: str, attributes: str, own_header: bool) -> int:
+    if tag in NEVER_TEXT and not (tag == "header" and own_header):  # an article's own header holds its title
         return 1 if tag in ("form", "header") else 2
     if not attributes or tag in HEADINGS:  # the id of a heading repeats its words
         return 0
     found = [x for names in NAMED.findall(attributes) for x in BESIDE.finditer(" ".join(names))]
-    return max((2 if x["firm"] else 1 for x in found if not (x["head"] and in_article)), default=0)
+    return max((2 if x["firm"] else 1 for x in found if not (x["head"] and own_header)), default=0)
 
 
 def text_blocks(page: str) -> list[tuple[Element, str, int]]:
@@ -172,21 +178,39 @@ def article_blocks(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element
     return [x for x in blocks if not x[0].hints or all(not e.hint or e in holds for e in x[0].line())]
 
 
+def whole_article(best: Element, blocks: list[tuple[Element, str, int]]) -> set[Element]:
+    """Elements that hold the article around its best container, all their blocks included.
+
+    That is the outermost article, main or content element, with the articles beside it. A page without
+    any gives the container and, at each level above it, what doesn't consist mostly of links.
+    """
+    line = list(best.line())
+    for marks in (lambda x: x.tag in ("article", "main"), lambda x: x.content):
+        if found := [x for x in line if marks(x)]:
+            top = found[-1]
+            return {top} | {e for x in blocks for e in x[0].line() if e.tag == "article" and e.parent is top.parent}
+    path, sizes = set(line), {}
+    for element, text, linked in blocks:
+        branch = next((x for x in element.line() if x.parent in path and x not in path), element)
+        size = sizes.setdefault(branch, [0, 0])
+        size[0] += len(text)
+        size[1] += linked
+    return {best} | {x for x, (chars, linked) in sizes.items() if x not in path and 2 * linked < chars}
+
+
 def main_text(page: str | None) -> str:
-    """The article of a page: blocks of the best container and of its good siblings, in page order."""
+    """The article of a page: all blocks that belong to it, in page order."""
     blocks = article_blocks(text_blocks(page or ""))
     best, worth = best_container(blocks)
     if not best:
         return ""
-    least = max(10.0, worth[best] / 5)
-    kept = {best} | {x for x in worth if x.parent is best.parent and worth[x] >= least}
-
-    def inside(element: Element, text: str, linked: int) -> bool:
-        if best.parent and element.parent is best.parent and element.tag == "p":  # a paragraph beside the container
-            return len(text) > 80 and linked < len(text) / 4
-        return any(x in kept for x in element.line())
-
-    return "\n\n".join(text for element, text, linked in blocks if inside(element, text, linked))
+    kept = whole_article(best, blocks)
+    plain = [x for x in blocks if not x[0].hints]
+    if len(plain) < len(blocks):  # what no name speaks against stays, unless it is next to nothing
+        other, scores = best_container(plain)
+        if other and scores[other] * 10 > worth[best]:
+            kept |= whole_article(other, plain)
+    return "\n\n".join(text for element, text, _ in blocks if any(x in kept for x in element.line()))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

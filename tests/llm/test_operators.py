@@ -6,6 +6,7 @@ All texts, pages and chats here are made up for the tests.
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -119,6 +120,22 @@ def test_wrapper_names_do_not_hide_the_article(wrapper, holder):
     assert main_text.main_text(page) == "\n\n".join(x.strip() for x in parts)
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div class='post-content'", "div"])
+def test_main_text_keeps_all_parts_of_an_article(holder):
+    prose = "One, two, three and so on, as a paragraph goes. " * 6
+    rows = "".join(f"<tr>{'<td>1,5</td>' * 4}</tr>" for _ in range(20))
+    layouts = [
+        f"<h1>Title</h1><div><p>{prose}</p><p>{prose}</p></div><p>Short end.</p>",
+        f"<header><h1>Title</h1></header><section>{f'<p>{prose}</p>' * 9}</section><section><p>{prose[:100]}</p></section>",
+        f"<h1>Title</h1><p>{prose}</p><p>{prose}</p><p>{prose}</p><table><tbody>{rows}</tbody></table>"]
+    for layout in layouts:
+        if holder == "div":  # a header outside any article is the page's
+            layout = layout.replace("header>", "div>")
+        page = f"<body><ul><li><a href=x>Start</a><li><a href=y>News</a></ul><{holder}>{layout}</{holder.split()[0]}><footer>End</footer>"
+        want = [" ".join(x.split()) for x in re.sub("<[^>]*>", "\n", layout).split("\n") if x.strip()]
+        assert main_text.main_text(page).split("\n\n") == want
+
+
 def test_page_texts_handle_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>Text</p>"), (1, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, main_text.extract_main_text(pages).collect())) == sorted(map(str, [
