@@ -20,9 +20,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-copy group."""
-    kept = near_copies.group_near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-copy group.
+
+    Different texts may share an id, or have none: each is judged by itself. Within a group a document
+    without an id comes last, and of rows equal in id and text one stays.
+    """
+    kind = f"struct<missing:boolean,id:{docs.schema['doc_id'].dataType.simpleString()},text:bigint>"
+    keyed = docs.withColumn("copy_key", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind))
+    kept = near_copies.group_near_copies(keyed, id_col="copy_key").where("copy_key = component_id").select("copy_key").distinct()
+    return keyed.join(kept, "copy_key", "left_semi").dropDuplicates(["copy_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001, tmp_path):
             assert docs.columns == columns
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     assert docs.where("NOT restored").count() == 0 and docs.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_near_copies_with_missing_and_shared_ids(spark, sf001):
+    """The texts are made up for the test."""
+    one, two, three, four = (" ".join(f"{w}{i * i % 97}" for i in range(60)) for w in ("ant", "bee", "cat", "dog"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (5, four), (3, four), (None, three), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, sf001).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (5, three), (3, four), (7, None)], key=str)
