@@ -54,29 +54,37 @@ PATTERNS = [
 BLOCK = 256
 
 
+def once(value, use) -> Column:
+    """``use(value)`` with the value worked out a single time, also where ``use`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def located(text, regex: str) -> Column:
     """All matches in order: array of (begin, end, hit, before); positions count characters."""
-    gaps, hits = F.split(text, regex, -1), F.regexp_extract_all(text, F.lit(regex), 0)
-    items = F.transform(hits, lambda hit, i: F.struct(
-        hit.alias("hit"), F.char_length(F.get(gaps, i)).alias("skip"), F.right(F.get(gaps, i), F.lit(NEARBY)).alias("before")))
-    none = F.array().cast("array<struct<begin:int,end:int,hit:string,before:string>>")
+    span, none = "struct<begin:int,end:int,hit:string,before:string>", F.array()
+    items = F.filter(F.zip_with(
+        F.split(text, regex, -1), F.regexp_extract_all(text, F.lit(regex), 0), lambda gap, hit: F.struct(
+            hit.alias("hit"), F.char_length(gap).alias("skip"), F.right(gap, F.lit(NEARBY)).alias("before"))),
+        lambda item: item["hit"].isNotNull())
 
     def place(state, item):
         begin = state["at"] + item["skip"]
         end = begin + F.char_length(item["hit"])
-        span = F.struct(begin.alias("begin"), end.alias("end"), item["hit"].alias("hit"), item["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        found = F.struct(begin.alias("begin"), end.alias("end"), item["hit"].alias("hit"), item["before"].alias("before"))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
     def chain(state, block):
         return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(
             F.struct(state["at"].alias("from"), block["found"].alias("found")))).alias("found"))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
-    blocks = F.transform(starts, lambda s: F.aggregate(
-        F.slice(items, s, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("found")), place))
-    chained = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<from:int,found:array<struct<begin:int,end:int,hit:string,before:string>>>>").alias("found")), chain)
-    return F.flatten(F.transform(chained["found"], lambda b: F.transform(b["found"], lambda s: F.struct(
+    def placed(items):
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda s: F.aggregate(
+            F.slice(items, s, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.cast(f"array<{span}>").alias("found")), place))
+        return F.aggregate(blocks, F.struct(
+            F.lit(0).alias("at"), none.cast(f"array<struct<from:int,found:array<{span}>>>").alias("found")), chain)["found"]
+
+    return F.flatten(F.transform(once(items, placed), lambda b: F.transform(b["found"], lambda s: F.struct(
         (b["from"] + s["begin"]).alias("begin"), (b["from"] + s["end"]).alias("end"), s["hit"].alias("hit"), s["before"].alias("before")))))
 
 
@@ -129,8 +137,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``spans`` of the input is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    names = [f"_spans_{i}" for i in range(len(PATTERNS))]
-    found = docs.withColumns({name: valid_spans(text, pattern) for name, pattern in zip(names, PATTERNS)})
+    names = [f"found_{i}" for i in range(len(PATTERNS))]
+    row = F.struct(*[c for c in docs.columns if c != "spans"]).alias("row")
+    found = docs.select(row, *[valid_spans(text, pattern).alias(name) for name, pattern in zip(names, PATTERNS)])
     by_kind = []
     for kind in KINDS:
         own = [(name, p) for name, p in zip(names, PATTERNS) if p.kind == kind]
@@ -140,4 +149,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             likely = [F.filter(spans, lambda s: ~F.exists(sure[0], lambda t: (s["begin"] < t["end"]) & (t["begin"] < s["end"])))
                       for spans in likely]
         by_kind.append(F.array_sort(F.concat(*sure, *likely)))
-    return found.withColumn("spans", F.concat(*by_kind)).drop(*names)
+    return found.select("row.*", F.concat(*by_kind).alias("spans"))
+
+
+def listed(spans) -> Column:
+    """Spans as text: ``kind:begin:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")

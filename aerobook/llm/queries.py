@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.llm import (benchmark_leaks, main_text, near_copies, nearest, pieces, repeated_text,
+from aerobook.llm import (benchmark_leaks, main_text, near_copies, nearest, personal_data, pieces, repeated_text,
                           text_quality, token_shards, url_rules)
 
 QUALITY_LIMIT = 0.3
@@ -78,3 +78,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage."""
     return benchmark_leaks.find_benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the certain forms, and all spans."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    counts = [F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return (found.withColumn("certain", certain)
+            .select("doc_id", *counts, F.sha2(personal_data.listed("certain"), 256).alias("base_sha256"),
+                    personal_data.listed("spans").alias("spans")))
