@@ -41,7 +41,7 @@ def unclassified_seat_tickets(spark, source) -> DataFrame:
     types are left out.
     """
     t = Tables.of(spark, source)
-    ranges = bounded_broadcast(t.aircraft_places.select(
+    ranges = bounded_broadcast(t.rows("aircraft_places").select(
         F.col("aircraft_type_id").alias("range_type_id"), "range_start", "range_end"))
     flight_caps = flights(t, "aircraft_id").join(aircraft_capacity(t), "aircraft_id")
     tickets = (t.rows("ticket", "ticket_id", "flight_id", "place", by="flight_id")
@@ -124,8 +124,8 @@ WHERE state = 'redeemed' AND NOT is_cancelled
 def aircraft_type_mismatch_flights(spark, source) -> DataFrame:
     """Flights whose aircraft's type differs from the type planned for the voyage."""
     t = Tables.of(spark, source)
-    fleet = t.aircraft.select("aircraft_id", "aircraft_type_id")
-    planned = t.voyage.select("voyage_id", F.col("aircraft_type_id").alias("voyage_type_id"))
+    fleet = t.rows("aircraft", "aircraft_id", "aircraft_type_id")
+    planned = t.rows("voyage").select("voyage_id", F.col("aircraft_type_id").alias("voyage_type_id"))
     return (flights(t, "voyage_id", "aircraft_id")
             .join(fleet, "aircraft_id").join(planned, "voyage_id")
             .where(F.col("aircraft_type_id") != F.col("voyage_type_id"))
@@ -142,8 +142,8 @@ WHERE a.aircraft_type_id <> v.aircraft_type_id
 def route_range_violations(spark, source) -> DataFrame:
     """Voyages longer than the range of the aircraft type planned for them."""
     t = Tables.of(spark, source)
-    types = t.aircraft_type.select("aircraft_type_id", F.col("max_flight_range").alias("type_range"))
-    return (t.voyage.select("voyage_id", "aircraft_type_id", F.col("max_flight_range").alias("route_range"))
+    types = t.rows("aircraft_type").select("aircraft_type_id", F.col("max_flight_range").alias("type_range"))
+    return (t.rows("voyage").select("voyage_id", "aircraft_type_id", F.col("max_flight_range").alias("route_range"))
             .distinct()
             .join(types, "aircraft_type_id")
             .where(F.col("route_range") > F.col("type_range"))

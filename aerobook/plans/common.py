@@ -10,8 +10,8 @@ from aerobook.tables import Tables
 
 def aircraft_capacity(t: Tables) -> DataFrame:
     """(aircraft_id, aircraft_type_id, places_number) for aircraft whose type exists."""
-    types = t.aircraft_type.select("aircraft_type_id", "places_number")
-    return t.aircraft.select("aircraft_id", "aircraft_type_id").join(types, "aircraft_type_id")
+    types = t.rows("aircraft_type", "aircraft_type_id", "places_number")
+    return t.rows("aircraft", "aircraft_id", "aircraft_type_id").join(types, "aircraft_type_id")
 
 
 def flights(t: Tables, *columns: str) -> DataFrame:

@@ -35,7 +35,9 @@ def monthly_ticket_counts(t: Tables) -> DataFrame:
 
 
 def forecast_from_history(history: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each voyage's mean over its whole history plus a damped trend, ``horizon`` months ahead.
+    """Each voyage's mean over its whole history plus a damped trend, for ``horizon`` months.
+
+    The first of them begins the quarter after that of the last month in the history.
 
     ``history`` has (voyage_id, month_index, tickets). The slope of the least-squares line is
     multiplied by the share of variance that the line explains, so a steady trend goes on and noise
@@ -48,8 +50,9 @@ def forecast_from_history(history: DataFrame, horizon: int = 3) -> DataFrame:
         F.var_pop(x).alias("xx"), F.var_pop(y).alias("yy"))
     explained = F.col("xy") * F.col("xy") / (F.col("xx") * F.col("yy"))
     trend = F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.col("xx") * explained).otherwise(0.0)
+    first = 3 - F.lit(end) % 3
     ahead = fit.select("voyage_id", "mean_x", "mean_y", trend.alias("monthly_trend"),
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+                       F.explode(F.sequence(first, first + horizon - 1)).alias("step"))
     month = F.lit(end) + F.col("step")
     return ahead.select(
         "voyage_id",

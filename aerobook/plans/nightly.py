@@ -54,7 +54,7 @@ def voyage_state(t: Tables) -> DataFrame:
     counts = ["tickets", "reservations", "cancelled", "expired"]
     totals = (t.flight.select("flight_id", "voyage_id").join(sold, "flight_id", "left").join(booked, "flight_id", "left")
               .groupBy("voyage_id").agg(F.count("*").alias("flights"), *[F.sum(c).alias(c) for c in counts]))
-    return (t.voyage.select("voyage_id").join(totals, "voyage_id", "left")
+    return (t.rows("voyage", "voyage_id").join(totals, "voyage_id", "left")
             .select("voyage_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["flights", *counts]]))
 
 

@@ -24,7 +24,7 @@ def _unreturned(t: Tables, *columns: str) -> DataFrame:
 
 def _flight_types(t: Tables, *columns: str) -> DataFrame:
     """Distinct flights whose aircraft exists, with that aircraft's type id."""
-    fleet = t.aircraft.select("aircraft_id", "aircraft_type_id")
+    fleet = t.rows("aircraft", "aircraft_id", "aircraft_type_id")
     return flights(t, "aircraft_id", *columns).join(fleet, "aircraft_id")
 
 
@@ -36,9 +36,9 @@ def service_class_occupancy(spark, source) -> DataFrame:
     classes counts in both. Classes without sales show zero.
     """
     t = Tables.of(spark, source)
-    ranges = bounded_broadcast(t.aircraft_places.select(
+    ranges = bounded_broadcast(t.rows("aircraft_places").select(
         F.col("aircraft_type_id").alias("range_type_id"), "service_class", "range_start", "range_end"))
-    class_seats = (t.aircraft_places.groupBy("aircraft_type_id", "service_class")
+    class_seats = (t.rows("aircraft_places").groupBy("aircraft_type_id", "service_class")
                    .agg(F.sum(F.col("range_end") - F.col("range_start") + 1).cast("bigint").alias("seats")))
     flight_types = _flight_types(t)
     per_place = (_unreturned(t, "place").groupBy("flight_id", "place")
@@ -104,7 +104,7 @@ def unsold_flights(spark, source) -> DataFrame:
     sold = _unreturned(t).select("flight_id")
     return (flights(t, "voyage_id", "departure_datetime")
             .join(sold, "flight_id", "left_anti")
-            .join(t.voyage.select("voyage_id", "title"), "voyage_id", "left")
+            .join(t.rows("voyage", "voyage_id", "title"), "voyage_id", "left")
             .select("flight_id", "voyage_id", "title", "departure_datetime"))
 
 
@@ -126,10 +126,10 @@ def flight_manifest(spark, source, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     their own passenger rows, and the rest take the ordinary join.
     """
     t = Tables.of(spark, source)
-    ranges = bounded_broadcast(t.aircraft_places.select(
+    ranges = bounded_broadcast(t.rows("aircraft_places").select(
         "aircraft_places_id", "service_class", "range_start", "range_end",
         F.col("aircraft_type_id").alias("range_type_id")))
-    fleet = t.aircraft.select("aircraft_id", "aircraft_type_id")
+    fleet = t.rows("aircraft", "aircraft_id", "aircraft_type_id")
     flight_info = flights(t, "aircraft_id", "departure_datetime").join(fleet, "aircraft_id", "left")
     tickets = _unreturned(t, "customer_id", "place").join(flight_info, "flight_id")
     classed = (tickets.join(ranges, (F.col("aircraft_type_id") == F.col("range_type_id"))
@@ -181,10 +181,10 @@ def aircraft_flying_distance(spark, source) -> DataFrame:
     recorded ``total_flying_distance`` is shown for comparison.
     """
     t = Tables.of(spark, source)
-    ranges = t.voyage.select("voyage_id", F.col("max_flight_range").cast("bigint").alias("range"))
+    ranges = t.rows("voyage").select("voyage_id", F.col("max_flight_range").cast("bigint").alias("range"))
     flown = (flights(t, "voyage_id", "aircraft_id").join(ranges, "voyage_id")
              .groupBy("aircraft_id").agg(F.count("*").alias("flights"), F.sum("range").alias("distance_flown")))
-    return (t.aircraft.select("aircraft_id", F.col("total_flying_distance").alias("recorded_distance")).distinct()
+    return (t.rows("aircraft").select("aircraft_id", F.col("total_flying_distance").alias("recorded_distance")).distinct()
             .join(flown, "aircraft_id", "left")
             .select("aircraft_id", F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
                     F.coalesce("distance_flown", F.lit(0)).cast("bigint").alias("distance_flown"),

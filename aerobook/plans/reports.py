@@ -48,7 +48,7 @@ def voyage_occupancy(spark, source) -> DataFrame:
     """
     t = Tables.of(spark, source)
     per_voyage = _occupancy(_counted_flights(t), ["voyage_id"])
-    return (per_voyage.join(t.voyage.select("voyage_id", "title"), "voyage_id")
+    return (per_voyage.join(t.rows("voyage", "voyage_id", "title"), "voyage_id")
             .select("voyage_id", "title", "seats_offered", "tickets_sold", "load_factor")
             .orderBy(F.desc_nulls_first("load_factor"), "voyage_id"))
 
@@ -114,9 +114,9 @@ def aircraft_type_profit(spark, source) -> DataFrame:
     t = Tables.of(spark, source)
     per_aircraft = (flights(t, "aircraft_id", "raw_estimated_cost")
                     .groupBy("aircraft_id").agg(F.sum("raw_estimated_cost").alias("cost")))
-    types = t.aircraft_type.select("aircraft_type_id", "model", "manufacturer")
+    types = t.rows("aircraft_type", "aircraft_type_id", "model", "manufacturer")
     joined = (per_aircraft
-              .join(t.aircraft.select("aircraft_id", F.col("aircraft_type_id").alias("type_ref")),
+              .join(t.rows("aircraft").select("aircraft_id", F.col("aircraft_type_id").alias("type_ref")),
                     "aircraft_id", "left")
               .join(types, F.col("type_ref") == types["aircraft_type_id"], "left"))
     return (joined.groupBy("aircraft_type_id", "model", "manufacturer")
@@ -140,7 +140,7 @@ def voyage_season_profit(spark, source, calendar_order: bool = False) -> DataFra
                   .groupBy("voyage_id", "season")
                   .agg(F.sum("raw_estimated_cost").alias("cost")))
     order = CALENDAR_SEASON_ORDER if calendar_order else REPORT_SEASON_ORDER
-    return (per_voyage.join(t.voyage.select("voyage_id", "title"), "voyage_id")
+    return (per_voyage.join(t.rows("voyage", "voyage_id", "title"), "voyage_id")
             .groupBy("title", "season")
             .agg(F.sum("cost").cast("bigint").alias("season_profit"))
             .orderBy("title", list_position(order, F.col("season")).asc_nulls_last()))
@@ -159,7 +159,7 @@ def voyage_profit_ranking(spark, source) -> DataFrame:
     per_voyage = (per_flight.groupBy("voyage_id")
                   .agg(F.count("*").alias("flight_count"),
                        F.sum("raw_estimated_cost").cast("bigint").alias("profit")))
-    return (per_voyage.join(t.voyage.select("voyage_id", "title"), "voyage_id")
+    return (per_voyage.join(t.rows("voyage", "voyage_id", "title"), "voyage_id")
             .select("voyage_id", "title", "flight_count", "profit")
             .orderBy(F.desc_nulls_first("profit"), "voyage_id"))
 
@@ -174,7 +174,7 @@ def ticketed_flight_reservations(spark, source) -> DataFrame:
     qualifying = (flights(t, "voyage_id", "aircraft_id")
                   .join(ticketed_flights(t), "flight_id", "left_semi")
                   .join(t.aircraft.select("aircraft_id"), "aircraft_id", "left_semi")
-                  .join(t.voyage.select("voyage_id", "title"), "voyage_id"))
+                  .join(t.rows("voyage", "voyage_id", "title"), "voyage_id"))
     res = t.rows("reservation", "reservation_id", "flight_id", by="flight_id")
     return (res.join(qualifying, "flight_id")
             .select("voyage_id", "title",
@@ -253,7 +253,7 @@ def global_cancelled_per_flight_load(spark, source) -> DataFrame:
         .agg(F.count_if("is_cancelled")).scalar()
     per_flight = res.groupBy("flight_id").agg(F.count("*").alias("reserve"))
     return (per_flight.join(flights(t, "voyage_id"), "flight_id")
-            .join(t.voyage.select("voyage_id", "title"), "voyage_id")
+            .join(t.rows("voyage", "voyage_id", "title"), "voyage_id")
             .select("voyage_id", "title", "reserve").distinct()
             .select("voyage_id", "title", cancelled.alias("cancelled"), "reserve",
                     ratio_float4(cancelled, F.col("reserve")).alias("ratio")))
