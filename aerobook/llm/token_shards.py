@@ -8,6 +8,7 @@ for each of its slots a fingerprint of the key and the document's place in the p
 from __future__ import annotations
 
 import io
+import re
 import string
 import unicodedata
 import uuid
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 
 from aerobook.llm.common import Workspace, arrow_schema
 
-CACHED_CHUNKS = 900_000  # texts between white space whose ids a worker remembers
-CACHED_STEMS = 400_000  # the same without punctuation at their end
+# Characters of the texts between white space whose ids a worker remembers, and of those without punctuation at their end.
+CACHED_CHUNKS = 8_000_000
+CACHED_STEMS = 4_000_000
+# Words of these letters stay apart from all around them, and normalising changes nothing but their case.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ſ]+")
 TAIL = "".join(sorted(set(string.punctuation) - {"'"}))
 _encoders: dict[str, "Encoder"] = {}
 
@@ -48,11 +52,15 @@ class Encoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {"": b""}
+        self.held = [0, 0]  # characters in both
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x180)}
         # First characters of special tokens, which may stand anywhere in a text.
         self.marks = {x.content[0] for x in self.tokenizer.get_added_tokens_decoder().values()}
         self.splits_words = self._splits_words()
@@ -66,35 +74,43 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _word(self, word: str) -> list[int]:
+        """Ids of a lower-case word of LATIN letters, straight from the vocabulary."""
+        return [x.id for x in self.tokenizer.model.tokenize(word.translate(self.letters))]
+
     def _splits_words(self) -> bool:
-        """Whether words are encoded apart from punctuation after them, in any case alike, and plain
-        lower-case words reach the vocabulary unchanged."""
-        word = [x.id for x in self.tokenizer.model.tokenize("stated")]
-        return (self._ids("stated") == self._ids("StAted") == word
+        """Whether words are encoded apart from punctuation after them, in any case alike, and lower-case
+        words reach the vocabulary unchanged, their accented letters as bytes."""
+        word = self._word("stated")
+        return (self._ids("stated") == self._ids("StAted") == word and self._ids("ÉtœßÀř") == self._word("étœßàř")
                 and all(self._ids("stated" + c) == word + self._ids(c) for c in TAIL))
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode what is new among the chunks."""
-        if len(self.known) + len(chunks) > CACHED_CHUNKS:
-            self.known = {"": b""}
+        if self.held[0] > CACHED_CHUNKS:
+            self.known, self.held[0] = {"": b""}, 0
         new = [x for x in chunks if x not in self.known]
+        self.held[0] += sum(map(len, new))
         if not self.splits_words:
             self.known.update(self._encoded(new))
             return
-        if len(self.stems) > CACHED_STEMS:
-            self.stems = {"": b""}
+        if self.held[1] > CACHED_STEMS:
+            self.stems, self.held[1] = {"": b""}, 0
         cut = [x.rstrip(TAIL) for x in new]
         # Behind a letter or digit punctuation is encoded alone; other signs would join it.
         cut = [y if ends_word(y[-1:]) else x for x, y in zip(new, cut)]
         for mark in self.marks:
             cut = [x if mark in x else y for x, y in zip(new, cut)]
-        cut = [y.lower() if y.isascii() and y.isalpha() else y for y in cut]
         tails = [x[len(y):] for x, y in zip(new, cut)]
-        stems = {x for x in (*cut, *set(tails)) if x not in self.stems}
-        plain = {x for x in stems if x.isascii() and x.isalpha()}
-        word, kind = self.tokenizer.model.tokenize, self.dtype.char
-        self.stems.update((x, array(kind, [y.id for y in word(x)]).tobytes()) for x in plain)
-        self.stems.update(self._encoded(list(stems - plain)))
+        low = [y.lower() for y in cut]
+        words = list(map(LATIN.fullmatch, low))
+        cut = [z if word else y for y, z, word in zip(cut, low, words)]
+        plain = {y for y, word in zip(cut, words) if word and y not in self.stems}
+        others = {x for x in (*(y for y, word in zip(cut, words) if not word), *set(tails)) if x not in self.stems}
+        self.held[1] += sum(map(len, plain)) + sum(map(len, others))
+        kind = self.dtype.char
+        self.stems.update((x, array(kind, self._word(x)).tobytes()) for x in plain)
+        self.stems.update(self._encoded(list(others)))
         self.known.update((x, self.stems[y] + self.stems[z]) for x, y, z in zip(new, cut, tails))
 
     def _encoded(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -108,7 +124,7 @@ class Encoder:
         for i, text in enumerate(texts):
             held.append(text.replace("\n", " ").split(" "))
             size += len(text)
-            if size > 4_000_000 or i == len(texts) - 1:
+            if size > 2_000_000 or i == len(texts) - 1:
                 self._learn(set().union(*held))
                 for chunks in held:
                     yield b"".join(map(self.known.__getitem__, chunks))
