@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from aerobook.llm.common import arrow_schema
 
 STRETCH = re.compile(" +[^ ]*")
-KNOWN_STRETCHES = 800_000  # that a worker remembers
+KNOWN_STRETCHES = 4_000_000  # characters of the stretches that a worker remembers
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 UNKNOWN_PENALTY = 10.0  # of a character without a piece, below the least probable piece
 _models: dict[str, "PieceModel"] = {}
@@ -106,6 +106,7 @@ class PieceModel:
         self.unknown = scores[normal].min() - UNKNOWN_PENALTY
         self.trie = DoubleArrayTrie(words)
         self.known: dict[str, bytes] = {}
+        self.known_size = 0
 
     @classmethod
     def of(cls, path: str) -> "PieceModel":
@@ -182,11 +183,11 @@ class PieceModel:
         for i, text in enumerate(texts):
             held.append(STRETCH.findall(" " + text) if text else [])
             size += len(text)
-            if size > 4_000_000 or i == len(texts) - 1:
-                wanted = set().union(*held)
-                if len(self.known) + len(wanted) > KNOWN_STRETCHES:
-                    self.known = {}
-                new = [x for x in wanted if x not in self.known]
+            if size > 1_000_000 or i == len(texts) - 1:
+                if self.known_size > KNOWN_STRETCHES:
+                    self.known, self.known_size = {}, 0
+                new = [x for x in set().union(*held) if x not in self.known]
+                self.known_size += sum(map(len, new))
                 self.known.update(zip(new, self.segment([x.encode() for x in new])))
                 for stretches in held:
                     yield np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
@@ -207,12 +208,13 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     schema = arrow_schema(docs.sparkSession, ddl)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks left in this process
         pieces = PieceModel.of(model)
         alone = np.zeros(len(pieces.text), bool)
         alone[pieces.bytes_to_id] = True
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 texts = [x or "" for x in part.column(1).to_pylist()]
                 ids = list(pieces.encode(texts))
                 sizes = np.array([len(x) for x in ids], np.int32)
