@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from aerobook.llm.common import arrow_schema
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-# Elements inside a line of text; any other one begins and ends a block.
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.I | re.S)
+# Elements inside a line of text, as are those with a hyphen in their name; any other one begins and ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names inside these tell of a word or a piece of code, not of what stands beside the article.
+RUNNING_TEXT = frozenset(["p", "pre", *HEADINGS])
 NEVER_TEXT = frozenset("nav header footer aside form menu dialog button".split())
 CLOSED_BY_BLOCK = frozenset(["p"])
 REPEATABLE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -108,14 +110,15 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
         if not found[3]:
             continue
         tag, ends = found[3].lower(), bool(found[2])
-        if tag in INLINE:
+        if tag in INLINE or "-" in tag:
             if tag == "a":
                 in_link = not ends
             if tag == "br":
                 parts.append(" ")
             elif not ends and tag not in VOID and found[4]:
                 inner = Element(tag, here, found[4])
-                if inner.hint or inner.hidden and not here.hidden:  # an element in a line that isn't part of it
+                named = inner.hint and not any(x.tag in RUNNING_TEXT for x in here.line())
+                if named or inner.hidden and not here.hidden:  # an element in a line that isn't part of it
                     end_block()
                     here = inner
             elif ends and here.tag == tag:
@@ -181,14 +184,20 @@ def article_blocks(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element
 def whole_article(best: Element, blocks: list[tuple[Element, str, int]]) -> set[Element]:
     """Elements that hold the article around its best container, all their blocks included.
 
-    That is the outermost article, main or content element, with the articles beside it. A page without
+    That is the outermost article, main or content element, with the articles beside it that aren't mostly links. A page without
     any gives the container and, at each level above it, what doesn't consist mostly of links.
     """
     line = list(best.line())
     for marks in (lambda x: x.tag in ("article", "main"), lambda x: x.content):
         if found := [x for x in line if marks(x)]:
             top = found[-1]
-            return {top} | {e for x in blocks for e in x[0].line() if e.tag == "article" and e.parent is top.parent}
+            beside = {e: [0, 0] for x in blocks for e in x[0].line() if e.tag == "article" and e.parent is top.parent}
+            for element, text, linked in blocks:
+                for e in element.line():
+                    if e in beside:
+                        beside[e][0] += len(text)
+                        beside[e][1] += linked
+            return {top} | {e for e, (chars, linked) in beside.items() if 2 * linked < chars}
     path, sizes = set(line), {}
     for element, text, linked in blocks:
         branch = next((x for x in element.line() if x.parent in path and x not in path), element)

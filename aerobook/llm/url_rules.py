@@ -73,7 +73,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     swept = (ranged.withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("host IS NOT NULL")
              .join(before, "part").select("host", F.coalesce("stack", "found").alias("stack")))
     judged = pages.join(work.store(swept, "hosts"), "host", "left")
-    fits = F.filter("stack", lambda r: F.col("path").startswith(r["path"]))
+    # A host may hold a comma itself, so its key can lie in the interval of a host that it isn't part of.
+    within = lambda r: F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), F.left(r["rule"], r["size"] - F.length(r["path"]))))
+    fits = F.filter("stack", lambda r: F.col("path").startswith(r["path"]) & within(r))
     best = F.element_at(F.array_sort(F.transform(fits, lambda r: F.struct((-r["size"]).alias("s"), r["rule"].alias("rule"),
                                                                            r["verdict"].alias("verdict")))), 1)
     best = F.when(F.size(fits) > 0, best)

@@ -136,6 +136,24 @@ def test_main_text_keeps_all_parts_of_an_article(holder):
         assert main_text.main_text(page).split("\n\n") == want
 
 
+@pytest.mark.parametrize("inside, text", [
+    ("<svg-icon name='x'></svg-icon>One, two.", "One, two."),
+    ("<p data-x=it's>One, <i title='>'>two</i>.</p>", "One, two."),
+    ("<p>A <a class='nav-link' href='#'>linked</a> word, a <span class=\"market-share\">share</span>.</p>", "A linked word, a share."),
+    ("<pre>x = 1 <span class='hljs-comment'># one</span></pre>", "x = 1 # one"),
+])
+def test_main_text_keeps_whole_sentences(inside, text):
+    tail = "A long enough paragraph, with commas, that closes the article, as they do."
+    page = f"<title-bar>Site</title-bar><article><h1>Head</h1>{inside}<p>{tail}</p></article>"
+    assert f"Head\n\n{text}\n\n{tail}" in main_text.main_text(page)
+
+
+def test_main_text_leaves_out_an_article_that_is_a_link():
+    tail = "A long enough paragraph, with commas, that is the article, as they are."
+    page = f"<div><article><p>{tail}</p></article><article><a href='/b'>Another story</a></article></div>"
+    assert main_text.main_text(page) == tail
+
+
 def test_page_texts_handle_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>Text</p>"), (1, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, main_text.extract_main_text(pages).collect())) == sorted(map(str, [
@@ -170,7 +188,7 @@ def test_chat_events_fold(spark):
 def test_url_rules_equal_brute_force(spark):
     rules = [*queries.HOST_RULES, ("a.example.net", "/", "block"), ("a.example.net", "/en/x", "allow"), ("com", "/q", "block")]
     hosts = ["net", "Example.NET", "a.example.net", "b.a.example.net", "xa.example.net", "example.com", "w.example.com", "n-et", "x.org",
-             "com", "example-com", "", "de"]
+             "com", "example-com", "", "de", "net,foo", "a,b.example.net", "x,example.net"]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/", "/en/x?y", "/de/#a", "/fr/x", "/q?//", "?a/b")] + [None, "x", "net/", "a://b://net/"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls + urls[:5])], "page_id long, url string, host string")
     got = {r.page_id: tuple(r)[1:] for r in url_rules.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
