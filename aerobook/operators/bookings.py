@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from aerobook.functions.expressions import stamp_date
 from aerobook.operators.ids import assign_ids
-from aerobook.schema import TICKET
+from aerobook.schema import SPECS, TICKET
 from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter
 from aerobook.tables import Tables
@@ -202,37 +202,41 @@ def _writer(spark, t: Tables, job: str, output_dir: str | None) -> SnapshotWrite
     return SnapshotWriter(spark, t, output_dir or new_run_dir(spark, job))
 
 
+def _flagged(t: Tables, name: str, ids: DataFrame, flag: str) -> DataFrame:
+    """The rows of a table with an id in ``_key``, with ``flag`` set; the few ids pick them during one scan."""
+    hit = t[name].join(ids, F.col(SPECS[name].id_column) == F.col("_key"), "left_semi")
+    return hit.distinct().withColumn(flag, F.lit(True))
+
+
 def return_tickets(spark, source, output_dir: str | None = None) -> DataFrame:
     """Mark requested tickets returned and cancel their reservations.
 
-    Writes the next ticket and reservation tables and commits both together
+    Writes just the changed tickets and reservations and commits both together
     (the snapshot becomes visible only after both writes). Returns the next
     ticket table. A ticket without a reservation changes only itself;
     reservation states are untouched.
     """
     t = Tables.of(spark, source)
-    req = requests_of(t, "return_ticket")
-    tickets, cancel = returned_tickets(t, req)
-    reservations = cancelled_reservations(t, req.limit(0), also=cancel)
     w = _writer(spark, t, "return_tickets", output_dir)
-    w.replace("ticket", tickets)
-    w.replace("reservation", reservations)
-    return w.commit().ticket
+    path = w.change("ticket", _flagged(t, "ticket", _flag_ids(requests_of(t, "return_ticket"), "ticket_id", "_hit"), "is_returned"))
+    cancel = spark.read.schema(TICKET.struct).parquet(path).select(F.col("reservation_id").alias("_key"))
+    w.change("reservation", _flagged(t, "reservation", cancel, "is_cancelled"))
+    return w.commit().rows("ticket")
 
 
 def cancel_reservations(spark, source, output_dir: str | None = None) -> DataFrame:
     """Cancel requested reservations; status 0 for every request.
 
     Unknown ids change nothing and still return 0: a status reports only
-    errors, and cancelling nothing is none. Tickets and states are untouched. Returns the next
-    reservation table; statuses are written beside it.
+    errors, and cancelling nothing is none. Tickets and states are untouched. Writes just the
+    cancelled reservations, with statuses beside them, and returns the next reservation table.
     """
     t = Tables.of(spark, source)
     req = requests_of(t, "cancel_reservation")
     w = _writer(spark, t, "cancel_reservations", output_dir)
-    w.replace("reservation", cancelled_reservations(t, req))
+    w.change("reservation", _flagged(t, "reservation", _flag_ids(req, "reservation_id", "_hit"), "is_cancelled"))
     w.write_side("status", req.select("request_id", F.lit(0).alias("status")))
-    return w.commit().reservation
+    return w.commit().rows("reservation")
 
 
 def _write_issued(w: SnapshotWriter, t: Tables, accepted: DataFrame, as_of) -> DataFrame:

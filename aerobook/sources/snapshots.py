@@ -4,19 +4,23 @@ A snapshot is a folder with a manifest that names, per table, the Parquet
 folders holding its rows. A job writes changed tables (or only the rows it
 appends) into a fresh folder and writes the manifest last; a snapshot
 without a manifest is incomplete and never read. Unchanged tables are not
-copied: the manifest points at the previous snapshot's folders.
+copied: the manifest points at the previous snapshot's folders. A job that
+changes single rows writes just these; they take the place of the rows with
+the same id when the table is read, until ``compact`` writes it out whole.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerobook.schema import SPECS
 from aerobook.session import file_status
 from aerobook.tables import Tables
 
 MANIFEST = "_manifest"
+CHANGED = "_changed.parquet"  # end of the name of a folder whose rows replace earlier ones
 
 
 def table_paths(t: Tables, name: str) -> list[str]:
@@ -41,19 +45,31 @@ class SnapshotWriter:
         self.entries[name] = [path]
         return path
 
-    def append(self, name: str, rows: DataFrame) -> str:
-        """Add rows to a table: the new rows get their own folder."""
+    def _keep(self, name: str) -> None:
+        """Begin the next table with the folders of the current one."""
         if name not in self.entries:
             try:
                 self.entries[name] = table_paths(self.base, name)
             except ValueError:
                 # The base rows live only in memory: store them once beside the new rows.
                 self.replace(name, self.base[name])
+
+    def append(self, name: str, rows: DataFrame) -> str:
+        """Add rows to a table: the new rows get their own folder."""
+        self._keep(name)
         path = f"{self.out}/{name}_appended.parquet"
         rows.select(*SPECS[name].column_names).write.mode("overwrite").parquet(path)
         self.entries[name] = self.entries[name] + [path]
         return path
 
+    def change(self, name: str, rows: DataFrame) -> str:
+        """Give rows of a table new values: only these rows are written, whatever the table's size."""
+        self._keep(name)
+        path = f"{self.out}/{name}{CHANGED}"
+        rows.select(*SPECS[name].column_names).write.mode("overwrite").parquet(path)
+        self.entries[name] = self.entries[name] + [path]
+        return path
+
     def write_side(self, name: str, df: DataFrame) -> str:
         """A side output of the job (statuses, rejects), outside the tables."""
         path = f"{self.out}/{name}.parquet"
@@ -76,10 +92,30 @@ class SnapshotWriter:
         return read_snapshot(self.spark, self.out)
 
 
+def read_table(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """A table from its folders in the order of the manifest, with later changes in place of earlier rows."""
+    spec, table = SPECS[name], None
+    for changed, group in groupby(paths, key=lambda path: path.endswith(CHANGED)):
+        for part in ([path] for path in group) if changed else [list(group)]:
+            rows = spark.read.schema(spec.struct).parquet(*part)
+            if changed:
+                table = table.join(rows.select(spec.id_column).distinct(), spec.id_column, "left_anti")
+            table = table.unionByName(rows) if table else rows
+    return table
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> Tables:
     """Open a committed snapshot by its manifest."""
     folder = folder.rstrip("/")
     entries = spark.read.schema("table_name string, paths array<string>").json(f"{folder}/{MANIFEST}").collect()
     paths = {row.table_name: list(row.paths) for row in entries}
-    frames = {name: spark.read.schema(SPECS[name].struct).parquet(*p) for name, p in paths.items()}
-    return Tables(spark, None, frames, paths=paths)
+    return Tables(spark, None, {name: read_table(spark, name, p) for name, p in paths.items()}, paths=paths)
+
+
+def compact(spark: SparkSession, snapshot: Tables, out: str) -> Tables:
+    """The same snapshot with every table that has changed rows beside it written out whole."""
+    w = SnapshotWriter(spark, snapshot, out)
+    for name, paths in snapshot.paths.items():
+        if any(path.endswith(CHANGED) for path in paths or []):
+            w.replace(name, snapshot[name])
+    return w.commit()
