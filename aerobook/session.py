@@ -83,6 +83,12 @@ def file_status(spark: SparkSession, path: str):
     return fs.getFileStatus(place) if fs.exists(place) else None
 
 
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of all files in these folders."""
+    conf, places = spark._jsc.hadoopConfiguration(), [spark._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return sum(place.getFileSystem(conf).getContentSummary(place).getLength() for place in places)
+
+
 def move(spark: SparkSession, path: str, to: str) -> None:
     """Rename a file or folder within one file system."""
     path, to = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (path, to))

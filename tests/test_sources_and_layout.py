@@ -106,6 +106,29 @@ def test_import_quarantines_bad_lines_with_line_numbers(spark, tmp_path):
     assert bad == [(2, "field_count"), (3, "cast:flight_id")]
 
 
+def test_lookup_skips_row_groups_without_the_customer(spark, tmp_path):
+    """Ids are even, so an odd one lies between the smallest and largest of every row group but is in none."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS aerobook_lookup_test LOCATION '{tmp_path}/db'")
+    rows = spark.range(200_000).selectExpr("id % 100 AS flight_id", "(id * 7919 % 200000) * 2 AS customer_id")
+    layout.write_bucketed(rows, "aerobook_lookup_test.t", str(tmp_path / "t"), buckets=4, lookup="customer_id")
+
+    def scanned(customer):
+        found = spark.table("aerobook_lookup_test.t").where(F.col("customer_id") == customer)
+        plan = found._jdf.queryExecution().executedPlan()
+        n = plan.executeCollect().__len__()
+        return n, plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    assert scanned(100_001) == (0, 0)
+    n, read = scanned(100_000)
+    assert n == 1 and read <= 50_000
+
+
+def test_bucket_count_follows_the_size(spark, sf001, monkeypatch):
+    assert layout.files_for(Tables(spark, sf001), "ticket", least=8) == 8
+    monkeypatch.setattr(layout, "FILE_BYTES", 1000)
+    assert layout.files_for(Tables(spark, sf001), "ticket", least=8) > 8
+
+
 def test_reports_unchanged_on_bucketed_layout(spark, sf01, tmp_path):
     plain = Tables(spark, sf01)
     db = "aerobook_layout_test"
