@@ -1,10 +1,8 @@
-"""Removal of long passages that occur more than once in a corpus, by distributed prefix doubling.
+"""Removal of long passages that occur more than once in a corpus, by comparing ever longer stretches.
 
-A suffix array ranks text positions by the string that starts there; prefix doubling finds the ranks
-by sorting pairs (rank of a position, rank further on) at growing offsets. Only repeats of at least
-``threshold`` bytes matter here, so a position leaves as soon as its prefix is unique, and the work
-ends when the prefix reaches the threshold. Ranks are 64-bit names of strings, paired with the name
-of the prefix that was compared before, so Spark groups equal pairs and needs no global numbering.
+Only repeats of at least ``threshold`` bytes matter, so a position leaves as soon as the stretch that
+starts there is unique, and the work ends when the stretch reaches the threshold. Stretches have 64-bit
+names, paired with the name of the shorter one that was compared before; Spark groups equal pairs.
 
 Neighbouring positions are ranked together. Window starts that share a content-defined anchor form a
 block; all windows of a block have its middle in common, and the block as a whole is the union of its
