@@ -1,13 +1,14 @@
 """Data-quality audits of the booking tables: oversold seats, seats outside
 any class, tickets that disagree with their reservation, paid reservations
-without a ticket, fleet mismatches and routes beyond their aircraft's range.
+without a ticket, seats promised twice at a time, fleet mismatches and routes beyond their aircraft's range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerobook.operators import upkeep
 from aerobook.operators.joins import bounded_broadcast
 from aerobook.plans.common import aircraft_capacity, flights
 from aerobook.tables import Tables
@@ -154,3 +155,45 @@ ROUTE_RANGE_VIOLATIONS_SQL = """
 SELECT DISTINCT v.voyage_id, v.aircraft_type_id, v.max_flight_range AS route_range, typ.max_flight_range AS type_range
 FROM voyage v JOIN aircraft_type typ USING (aircraft_type_id) WHERE v.max_flight_range > typ.max_flight_range
 """
+
+
+def overlapping_seat_holds(spark, source) -> DataFrame:
+    """Seats that two reservations held at the same time, and from when to when.
+
+    A reservation holds its seat while it is open or paid and not cancelled. The holds of a seat, sorted
+    by their start, fall into stretches without a gap; only holds of one stretch are paired, so a seat that
+    many reservations held one after the other costs one row for each.
+    """
+    versions = upkeep.reservation_history(spark, source)
+    held = (versions.where(~F.col("is_cancelled") & F.col("state").isin("not_redeemed", "redeemed") & F.col("place").isNotNull()
+                           & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+            .select("flight_id", "place", "reservation_id", "valid_from", "valid_to"))
+    in_order = Window.partitionBy("flight_id", "place").orderBy("valid_from", "reservation_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = F.bool_or(F.col("valid_to").isNull()).over(earlier) | (F.max("valid_to").over(earlier) > F.col("valid_from"))
+    held = (held.withColumn("_goes_on", F.coalesce(goes_on, F.lit(False)))
+            .withColumn("stretch", F.count_if(~F.col("_goes_on")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    one, other = held.alias("one"), held.alias("other")
+    both = (one.join(other, ["flight_id", "place", "stretch"])
+            .where("one.reservation_id < other.reservation_id")
+            .where("other.valid_to IS NULL OR one.valid_from < other.valid_to")
+            .where("one.valid_to IS NULL OR other.valid_from < one.valid_to")
+            .select("flight_id", "place", "one.reservation_id", F.col("other.reservation_id").alias("other_reservation_id"),
+                    F.greatest("one.valid_from", "other.valid_from").alias("starts"),
+                    F.least("one.valid_to", "other.valid_to").alias("ends")))
+    return (both.groupBy("flight_id", "place", "reservation_id", "other_reservation_id")
+            .agg(F.min("starts").alias("overlap_from"),
+                 F.when(F.count("ends") == F.count("*"), F.max("ends")).alias("overlap_to")))
+
+
+OVERLAPPING_SEAT_HOLDS_SQL = f"""
+WITH h AS (SELECT *, coalesce(valid_to, 'infinity') AS until FROM ({upkeep.RESERVATION_HISTORY_SQL})
+           WHERE NOT is_cancelled AND state IN ('not_redeemed', 'redeemed') AND place IS NOT NULL
+             AND (valid_to IS NULL OR valid_to > valid_from))
+SELECT a.flight_id, a.place, a.reservation_id, b.reservation_id AS other_reservation_id,
+       min(greatest(a.valid_from, b.valid_from)) AS overlap_from,
+       nullif(max(least(a.until, b.until)), 'infinity') AS overlap_to
+FROM h a JOIN h b ON a.flight_id = b.flight_id AND a.place = b.place AND a.reservation_id < b.reservation_id
+                 AND a.valid_from < b.until AND b.valid_from < a.until
+GROUP BY ALL
+"""

@@ -11,7 +11,8 @@ MODULES = ["aerobook.plans.reports", "aerobook.plans.operations", "aerobook.plan
            "aerobook.plans.audits", "aerobook.plans.passengers", "aerobook.operators.scheduling",
            "aerobook.operators.graph", "aerobook.operators.integrity", "aerobook.operators.bookings",
            "aerobook.streaming.redeem", "aerobook.streaming.upsert", "aerobook.sources.layout",
-           "aerobook.plans.publishing", "aerobook.plans.revenue", "aerobook.operators.upkeep"]
+           "aerobook.plans.publishing", "aerobook.plans.revenue", "aerobook.operators.upkeep",
+           "aerobook.operators.connections"]
 
 
 def cases():
