@@ -15,7 +15,7 @@ from aerobook.operators.ids import assign_ids
 from aerobook.schema import VOYAGE
 from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter
-from aerobook.sources.text import text_value
+from aerobook.sources.text import csv_value, text_value
 from aerobook.tables import Tables
 
 COLUMNS = [c for c in VOYAGE.column_names if c != VOYAGE.id_column]
@@ -25,11 +25,6 @@ CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",\n]*+)([,\n])'
 SHAPES = {"int": r"^\s*[+-]?[0-9]+\s*$", "bigint": r"^\s*[+-]?[0-9]+\s*$", "date": r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"}
 
 
-def _csv_value(raw: Column) -> Column:
-    quoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), quoted).when(raw != "", raw)
-
-
 def parse_route_files(files: DataFrame, known_types: Column) -> DataFrame:
     """Per file: its ``records``, and the ``reason`` why it is refused (null for a good file).
 
@@ -43,7 +38,7 @@ def parse_route_files(files: DataFrame, known_types: Column) -> DataFrame:
         .otherwise(F.regexp_extract_all("whole", F.lit(TEXT_FIELD), F.lit(group)))
     tokens = (files.withColumn("whole", whole)
               .select("file_id", "format", "whole", found(1).alias("raw"), found(2).alias("ends")))
-    values = F.when(is_csv, F.transform("raw", _csv_value)).otherwise(F.transform("raw", text_value))
+    values = F.when(is_csv, F.transform("raw", csv_value)).otherwise(F.transform("raw", text_value))
     size = F.size("raw")
     # Fields and the characters behind them make up the whole file, unless a quote was never closed.
     covered = F.length(F.array_join("raw", "")) + size == F.length("whole")

@@ -25,6 +25,7 @@ from aerobook.tables import Tables, union_all
 
 TEXT_NULL = r"\N"
 TEXT_FIELD = r"(?s),((?:[^\\,]++|\\.?)*+)"  # a comma and the field behind it
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'  # the same in quoted CSV
 
 
 def text_value(raw: Column) -> Column:
@@ -35,20 +36,32 @@ def text_value(raw: Column) -> Column:
     return F.when(raw != F.lit(TEXT_NULL), F.array_join(plain, "\\"))
 
 
-def read_lines(spark, path: str) -> DataFrame:
-    """Lines of text files with their file and 1-based line number.
+def csv_value(raw: Column) -> Column:
+    """A field of quoted CSV; an unquoted empty one is null."""
+    quoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), quoted).when(raw != "", raw)
 
-    Splits of one file are numbered in file order: position within a split
-    comes from ``monotonically_increasing_id`` (consecutive inside a task),
-    and the line counts of earlier splits of the same file are added. No
-    step gathers a file in one task.
+
+def _lines_by_split(spark, path: str, **options) -> DataFrame:
+    """Lines of text files with their split of the file and their 0-based position in it.
+
+    ``monotonically_increasing_id`` is consecutive inside a task, and so inside a split.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.options(**options).text(path)
            .select("value", F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("_mid")))
-    split = Window.partitionBy("file_path", "block_start")
-    placed = raw.withColumn("_pos", F.col("_mid") - F.min("_mid").over(split))
+    return raw.withColumn("_pos", F.col("_mid") - F.min("_mid").over(Window.partitionBy("file_path", "block_start"))).drop("_mid")
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Lines of text files with their file and 1-based line number.
+
+    Splits of one file are numbered in file order: the line counts of earlier
+    splits of the same file are added to the position within a split. No
+    step gathers a file in one task.
+    """
+    placed = _lines_by_split(spark, path)
     sizes = placed.groupBy("file_path", "block_start").agg(F.count("*").alias("_n"))
     earlier = sizes.select("file_path", "block_start",
                            (F.sum("_n").over(Window.partitionBy("file_path").orderBy("block_start"))
@@ -57,17 +70,43 @@ def read_lines(spark, path: str) -> DataFrame:
             .select("value", "file_path", (F.col("_before") + F.col("_pos") + 1).alias("line_number")))
 
 
-def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None,
-                     null_value: str | None = None) -> DataFrame:
-    """Split text-mode lines into typed columns plus an ``_error`` reason.
+def read_quoted_records(spark, path: str) -> DataFrame:
+    """Records of quoted CSV files, line breaks inside quotes kept, with their file and first line number.
 
-    ``_error`` is null for a good line, else ``field_count`` or
-    ``cast:<column>``. ``null_value`` adds a second text that means null,
-    for files that write NULL instead of the marker.
+    A line begins a record if the quotes before it in the file are even in number. Each split counts its
+    quotes and notes its last beginning for either case; the counts of earlier splits tell which case holds.
+    So a large file is read by many tasks, and only lines of broken records are brought together.
     """
+    in_split = Window.partitionBy("file_path", "block_start").orderBy("_pos")
+    in_file = Window.partitionBy("file_path").orderBy("block_start")
+    lines = (_lines_by_split(spark, path, lineSep="\n")
+             .withColumn("_quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+             .withColumn("_open", (F.sum("_quotes").over(in_split) - F.col("_quotes")) % 2))
+    last_start = lambda case: F.max(F.when(F.col("_open") == case, F.col("_pos"))).alias(f"_last_{case}")
+    splits = (lines.groupBy("file_path", "block_start")
+              .agg(F.count("*").alias("_n"), F.sum("_quotes").alias("_q"), last_start(0), last_start(1))
+              .withColumns({"_before": F.sum("_n").over(in_file) - F.col("_n"),
+                            "_case": (F.sum("_q").over(in_file) - F.col("_q")) % 2})
+              .withColumn("_last", F.col("_before") + F.when(F.col("_case") == 0, F.col("_last_0")).otherwise(F.col("_last_1")))
+              .select("file_path", "block_start", "_before", "_case",
+                      F.max("_last").over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried")))
+    begins = F.col("_open") == F.col("_case")
+    lines = (lines.join(splits, ["file_path", "block_start"]).withColumn("_line", F.col("_before") + F.col("_pos"))
+             .withColumn("_whole", begins & (F.col("_quotes") % 2 == 0))
+             .withColumn("_first", F.coalesce(F.max(F.when(begins, F.col("_line"))).over(in_split), "_carried")))
+    broken = (lines.where(~F.col("_whole")).groupBy("file_path", "_first")
+              .agg(F.array_sort(F.collect_list(F.struct("_line", "value"))).alias("_parts"))
+              .select(F.array_join("_parts.value", "\n").alias("value"), "file_path", "_first"))
+    return (lines.where("_whole").select("value", "file_path", "_first").unionByName(broken)
+            .select(F.regexp_replace("value", r"\r\z", "").alias("value"), "file_path", (F.col("_first") + 1).alias("line_number"))
+            .where("value <> ''"))
+
+
+def _typed(lines: DataFrame, values: Column, spec: TableSpec, columns: list[str] | None = None,
+           null_value: str | None = None) -> DataFrame:
+    """The fields of each line as typed columns, plus an ``_error`` reason."""
     cols = columns or spec.column_names
     types = dict(spec.columns)
-    values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(TEXT_FIELD), F.lit(1)), text_value)
     # Exploding an array of one element keeps the optimizer from splitting the line again for each column.
     lines = lines.select("*", F.explode(F.array(values)).alias("_fields"))
     fields = []
@@ -83,6 +122,25 @@ def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | Non
     return lines.select("*", *typed, error.alias("_error")).drop("_fields")
 
 
+def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None,
+                     null_value: str | None = None) -> DataFrame:
+    """Split text-mode lines into typed columns plus an ``_error`` reason.
+
+    ``_error`` is null for a good line, else ``field_count`` or
+    ``cast:<column>``. ``null_value`` adds a second text that means null,
+    for files that write NULL instead of the marker.
+    """
+    values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(TEXT_FIELD), F.lit(1)), text_value)
+    return _typed(lines, values, spec, columns, null_value)
+
+
+def _refuse_bad_lines(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    bad = parsed.where(F.col("_error").isNotNull()).select("file_path", "line_number", "_error").limit(5).collect()
+    if bad:
+        raise ValueError(f"{spec.name}: lines do not match the schema: {[tuple(r) for r in bad]}")
+    return parsed
+
+
 def load_delimited(spark, path: str, spec: TableSpec, columns: list[str] | None = None,
                    null_value: str | None = None) -> DataFrame:
     """Read a text-mode file into the columns of ``spec`` (all columns by default).
@@ -90,23 +148,23 @@ def load_delimited(spark, path: str, spec: TableSpec, columns: list[str] | None
     Raises if any line has the wrong field count or a field that does not
     cast to its type, so a bad file loads nothing.
     """
-    parsed = parse_text_lines(read_lines(spark, path), spec, columns, null_value=null_value)
-    bad = parsed.where(F.col("_error").isNotNull()).select("file_path", "line_number", "_error").limit(5).collect()
-    if bad:
-        raise ValueError(f"{spec.name}: lines do not match the schema: {[tuple(r) for r in bad]}")
+    parsed = _refuse_bad_lines(parse_text_lines(read_lines(spark, path), spec, columns, null_value=null_value), spec)
     return parsed.select(*(columns or spec.column_names), "file_path", "line_number")
 
 
 def load_quoted_csv(spark, path: str, spec: TableSpec) -> DataFrame:
-    """Read a quoted CSV file (fields may hold commas, doubled quotes and line breaks); fails on a bad line.
+    """Read quoted CSV files (fields may hold commas, doubled quotes and line breaks) into the columns of ``spec``.
 
-    Each file is read by one task, so large deliveries should come in several files.
+    Raises if a record has the wrong field count, a field that does not cast to its type, or a quote
+    outside a quoted field. Blank lines between records are skipped.
     """
-    return (spark.read.schema(spec.struct)
-            .options(header="false", quote='"', escape='"', mode="FAILFAST", multiLine="true",
-                     nullValue="\0", emptyValue="",  # so that only an unquoted empty field is null
-                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-            .csv(path))
+    records = read_quoted_records(spark, path)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(CSV_FIELD), F.lit(1))
+    parsed = _typed(records, F.transform(raw, csv_value), spec)
+    # The fields and their commas make up the whole record, unless a quote stands where none may.
+    covered = F.length(F.array_join(raw, ",")) == F.length("value")
+    parsed = parsed.withColumn("_error", F.when(covered, F.col("_error")).otherwise(F.lit("quote")))
+    return _refuse_bad_lines(parsed, spec).select(*spec.column_names)
 
 
 def load_column_subset(spark, path: str, spec: TableSpec, columns: list[str],

@@ -1,6 +1,7 @@
 """Text loading, ids, layouts, publishing, registration and planning estimates."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,37 @@ def test_quoted_csv_keeps_commas_quotes_line_breaks_and_empty_text(spark, tmp_pa
     assert second.title is None and second[2] == "Казань" and second.max_flight_range is None
 
 
+def test_large_quoted_csv_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up titles with line breaks, blank lines and quotes, cut into splits of 2,000 bytes."""
+    rng = random.Random(1)
+    titles = ["".join(rng.choice(['a', 'ж', '"', ",", "\n", "\r\n", "\n\n"]) for _ in range(rng.choice([1, 8, 30]))) for _ in range(900)]
+    titles[400] = "long\n" * 2000  # runs through several splits
+    cells = ['"' + x.replace('"', '""') + '"' for x in titles]
+    with open(tmp_path / "voyages.csv", "w", encoding="utf-8", newline="") as out:
+        out.writelines(f'{i},{x},A,B,{i},2020-01-01,1{rng.choice(["", chr(13)])}\n' for i, x in enumerate(cells))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(str(tmp_path / "voyages.csv")).rdd.getNumPartitions() > 10
+        got = text.load_quoted_csv(spark, str(tmp_path / "voyages.csv"), VOYAGE).collect()
+        lines = text.read_quoted_records(spark, str(tmp_path / "voyages.csv")).orderBy("line_number").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.voyage_id, r.title, r.max_flight_range) for r in got) == [(i, x, i) for i, x in enumerate(titles)]
+    starts = [1]
+    for x in titles[:-1]:
+        starts.append(starts[-1] + 1 + x.count("\n"))
+    assert [r.line_number for r in lines] == starts
+
+
+@pytest.mark.parametrize("line,reason", [('1,5" pipe,A,B,1,2020-01-01,1', "quote"), ('1,"open,A,B,1,2020-01-01,1', "quote"),
+                                         ("1,a,A,B,1,2020-01-01", "field_count"), ("1,a,A,B,x,2020-01-01,1", "cast:max_flight_range")])
+def test_bad_quoted_csv_loads_nothing(spark, tmp_path, line, reason):
+    (tmp_path / "voyages.csv").write_text(f"2,b,A,B,1,2020-01-01,1\n{line}\n3,c,A,B,1,2020-01-01,1\n")
+    with pytest.raises(ValueError, match=f"2, '{reason}'"):
+        text.load_quoted_csv(spark, str(tmp_path / "voyages.csv"), VOYAGE)
+
+
 def test_text_mode_escapes(spark, tmp_path):
     # Made-up line: an escaped comma, pairs of backslashes and an escaped line break.
     path = tmp_path / "customers.csv"
