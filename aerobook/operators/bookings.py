@@ -189,8 +189,7 @@ def group_ticket_candidates(t: Tables, req: DataFrame) -> tuple[DataFrame, DataF
 def number_new_tickets(t: Tables, accepted: DataFrame, as_of=None) -> DataFrame:
     """Give accepted candidates consecutive ticket ids above the largest existing one,
     in (request_id, pos) order, dated ``as_of`` and not returned."""
-    top = t.ticket.agg(F.coalesce(F.max("ticket_id"), F.lit(0))).scalar()
-    numbered = assign_ids(accepted, ["request_id", "pos"], "ticket_id", start=top)
+    numbered = assign_ids(accepted, ["request_id", "pos"], "ticket_id", start=t.top_id("ticket"))
     return numbered.select("request_id", "pos", "ticket_id", "customer_id", "flight_id", "reservation_id",
                            "place", stamp_date(as_of).alias("bought_at"), F.lit(False).alias("is_returned"))
 
@@ -347,7 +346,7 @@ def apply_requests(spark, t: Tables, req: DataFrame, out: str, as_of=None) -> Ta
     w = SnapshotWriter(spark, t, out)
     w.write_side("status", request_statuses(t, req, single, group_status))
     tickets, cancel = returned_tickets(t, req)
-    w.replace("ticket", tickets)
+    w.replace("ticket", tickets, same_ids=True)
     w.replace("reservation", cancelled_reservations(t, req, also=cancel))
     w.replace("flight", rescheduled_flights(t, req))
     accepted = single.where("valid").unionByName(group_tickets)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerobook.operators.ids import assign_ids
 from aerobook.schema import PASSENGER
@@ -24,10 +23,9 @@ def register_passengers(spark, source, new_rows: DataFrame, order_by: list[str],
     appended as their own folder of the next snapshot.
     """
     t = Tables.of(spark, source)
-    top = t.passenger.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     given = [c for c in new_rows.columns if c != PASSENGER.id_column]
     numbered = assign_ids(new_rows.select(*given, *[c for c in order_by if c not in given]),
-                          order_by, PASSENGER.id_column, start=top)
+                          order_by, PASSENGER.id_column, start=t.top_id("passenger"))
     inserted = apply_defaults(numbered, PASSENGER)
     w = SnapshotWriter(spark, t, output_dir or new_run_dir(spark, "register_passengers"))
     path = w.append("passenger", inserted)

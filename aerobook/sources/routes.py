@@ -87,7 +87,6 @@ def import_route_files(spark, source, output_dir: str | None = None) -> DataFram
     files = spark.read.parquet(w.write_side("parsed_files", files))
     w.write_side("refused_files", files.where("reason IS NOT NULL").select("file_id", "reason"))
     loaded = files.where("reason IS NULL").select("file_id", F.explode("records").alias("r")).select("file_id", "r.*")
-    top = t.voyage.agg(F.coalesce(F.max("voyage_id"), F.lit(0))).scalar()
-    w.append("voyage", assign_ids(loaded, ["file_id", "record_no"], "voyage_id", start=top))
+    w.append("voyage", assign_ids(loaded, ["file_id", "record_no"], "voyage_id", start=t.top_id("voyage")))
     w.commit()
     return loaded

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerobook.schema import SPECS
 
@@ -19,11 +20,12 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, frames: dict | None = None,
-                 paths: dict | None = None):
+                 paths: dict | None = None, top_ids: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
         self.paths = dict(paths or {})
+        self.top_ids = dict(top_ids or {})
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Tables | str") -> "Tables":
@@ -53,7 +55,13 @@ class Tables:
         merged.update(frames)
         paths = dict(self.paths)
         paths.update({k: None for k in frames})  # replaced frames have no stored location
-        return Tables(self.spark, self.root, merged, paths)
+        return Tables(self.spark, self.root, merged, paths, {k: v for k, v in self.top_ids.items() if k not in frames})
+
+    def top_id(self, name: str) -> int:
+        """The highest id of a table (0 if empty), read from its rows only if the snapshot doesn't state it."""
+        if name not in self.top_ids:
+            self.top_ids[name] = self[name].agg(F.max(SPECS[name].id_column)).first()[0] or 0
+        return self.top_ids[name]
 
     def rows(self, name: str, *columns: str, by: str | None = None) -> DataFrame:
         """Distinct rows of a table, projected on ``columns`` (all when empty).

@@ -5,7 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from aerobook.operators import bookings as B
+from aerobook.sources.snapshots import SnapshotWriter, read_snapshot
+from aerobook.tables import Tables
 from tests.golden import golden, request
+from tests.test_upkeep import stored
 
 
 def snapshot(spark, requests):
@@ -23,7 +26,6 @@ def test_return_tickets_marks_tickets_and_cancels_reservations(spark, tmp_path):
     tickets = by_id(B.return_tickets(spark, t, output_dir=str(tmp_path / "a")), "ticket_id")
     assert len(tickets) == 6
     assert {k for k, r in tickets.items() if r.is_returned} == {1, 2, 5}
-    from aerobook.sources.snapshots import read_snapshot
     snap = read_snapshot(spark, str(tmp_path / "a"))
     res = by_id(snap.reservation, "reservation_id")
     assert len(res) == 6 and res[1].is_cancelled and res[1].state == "redeemed"
@@ -33,7 +35,6 @@ def test_return_tickets_marks_tickets_and_cancels_reservations(spark, tmp_path):
 def test_return_tickets_twice_changes_nothing_more(spark, tmp_path):
     t = snapshot(spark, [request(1, "return_ticket", ticket_id=1)])
     first = B.return_tickets(spark, t, output_dir=str(tmp_path / "a"))
-    from aerobook.sources.snapshots import read_snapshot
     again = read_snapshot(spark, str(tmp_path / "a")).replace(booking_request=t.booking_request)
     second = B.return_tickets(spark, again, output_dir=str(tmp_path / "b"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
@@ -73,8 +74,22 @@ def test_issue_tickets_statuses_and_ids(spark, tmp_path):
     assert got[1].place == 2 and got[1].reservation_id == 6 and got[2].reservation_id is None
     assert got[1].bought_at == dt.date(2025, 2, 1) and got[1].is_returned is False
     assert got[4].ticket_id is None and got[4].status == -1
-    from aerobook.sources.snapshots import read_snapshot
-    assert read_snapshot(spark, str(tmp_path / "i")).ticket.count() == 9
+    after = read_snapshot(spark, str(tmp_path / "i"))
+    assert after.ticket.count() == 9 and after.top_ids == {"ticket": 9}
+
+
+def test_snapshots_state_their_highest_ticket(spark, tmp_path):
+    """Later jobs number tickets from the manifest, whatever the jobs between them changed."""
+    log = [request(1, "issue_ticket", payload=PAYLOADS[1]), request(2, "return_ticket", ticket_id=1)]
+    t = Tables(spark, stored(spark, tmp_path / "in", booking_request=log))
+    for job, top in ((B.issue_tickets, 7), (B.return_tickets, 7), (B.apply_booking_requests, 8), (B.reschedule_flights, 8),
+                     (B.issue_tickets, 9)):
+        job(spark, t, output_dir=str(tmp_path / f"{job.__name__}{top}"))
+        t = read_snapshot(spark, str(tmp_path / f"{job.__name__}{top}"))
+        assert t.top_ids == {"ticket": top} and t.ticket.agg({"ticket_id": "max"}).first()[0] == top
+    w = SnapshotWriter(spark, t, str(tmp_path / "fewer"))
+    w.replace("ticket", t.ticket.where("ticket_id < 5"))
+    assert w.commit().top_ids == {}
 
 
 def test_issue_ticket_groups_all_or_nothing(spark, tmp_path):
@@ -88,7 +103,6 @@ def test_issue_ticket_groups_all_or_nothing(spark, tmp_path):
     t = snapshot(spark, reqs)
     got = sorted(map(tuple, B.issue_ticket_groups(spark, t, as_of="2025-02-01", output_dir=str(tmp_path / "g")).collect()))
     assert got == [(1, 0, 2), (2, -1, 0), (3, 0, 0), (4, -1, 0), (5, -1, 0), (6, -1, 0)]
-    from aerobook.sources.snapshots import read_snapshot
     new = read_snapshot(spark, str(tmp_path / "g")).ticket.where(F.col("ticket_id") > 6).collect()
     assert sorted((r.ticket_id, r.customer_id, r.place, r.reservation_id) for r in new) == [(7, 2, 5, None), (8, 2, 6, None)]
 
@@ -125,7 +139,6 @@ def test_apply_booking_requests_matches_single_operations(spark, tmp_path):
     assert status == [(1, "return_ticket", 0), (2, "cancel_reservation", 0), (3, "issue_ticket", 0),
                       (4, "buy_group", 0), (5, "reschedule_flight", 0), (6, "reschedule_flight", -1),
                       (7, "upgrade_seat", -1), (8, "issue_ticket", -1)]
-    from aerobook.sources.snapshots import read_snapshot
     snap = read_snapshot(spark, out)
     tickets = by_id(snap.ticket, "ticket_id")
     assert tickets[1].is_returned and tickets[7].customer_id == 1
@@ -142,7 +155,6 @@ def test_issue_statuses_match_python_rules(spark, sf01):
     """Statuses of issue_ticket requests in the log against a plain-Python reading of the rules."""
     import json
     import re
-    from aerobook.tables import Tables
     t = Tables(spark, sf01)
     customers = {r[0] for r in t.passenger.select("customer_id").distinct().collect()}
     flights = {r[0] for r in t.flight.select("flight_id").distinct().collect()}
@@ -186,7 +198,6 @@ def test_booking_stream_equals_batch_across_a_restart(spark, tmp_path):
     import pyarrow.parquet as pq
 
     from aerobook.schema import BOOKING_REQUEST
-    from aerobook.sources.snapshots import read_snapshot
     from aerobook.streaming import requests as S
 
     when = dt.datetime(2021, 2, 1, 8, 0)
@@ -222,7 +233,6 @@ def test_booking_stream_equals_batch_across_a_restart(spark, tmp_path):
 
 
 def test_cancel_reservations_twice_changes_nothing_more(spark, tmp_path):
-    from aerobook.sources.snapshots import read_snapshot
     t = snapshot(spark, [request(1, "cancel_reservation", reservation_id=3),
                          request(2, "cancel_reservation", reservation_id=3)])
     first = B.cancel_reservations(spark, t, output_dir=str(tmp_path / "a"))
