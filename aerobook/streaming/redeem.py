@@ -5,9 +5,10 @@ insert never fires, nor does re-saving an already redeemed row). A firing
 change with a customer and a seat yields one ticket; one lacking either
 goes to the rejects output. The batch functions and the streaming queries
 share one stateless transformation, so the stream's final sink equals the
-batch result. The stream removes redelivered change ids with unbounded
-deduplication state instead of a watermark: a watermark would silently drop
-a redemption that arrives late, and with it a ticket.
+batch result. Tickets and rejects are kept by ranges of change ids; a
+micro-batch drops redelivered changes by comparing itself with the ranges it
+touches, so the stream has no state of its own that grows, nor a watermark
+that would silently drop a redemption that arrives late, and with it a ticket.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from aerobook.tables import Tables
 
 TICKET_COLUMNS = ["change_id", "reservation_id", "customer_id", "flight_id", "place", "bought_at", "is_returned"]
 REJECT_COLUMNS = ["change_id", "reservation_id", "reason"]
+IDS_IN_RANGE = 1_000_000  # change ids follow event time, so a micro-batch touches few ranges
 
 
 def utc_date(ts) -> Column:
@@ -111,25 +113,53 @@ def change_stream(spark, paths: list[str]) -> DataFrame:
     return file_stream(spark, RESERVATION_CHANGE.struct, paths)
 
 
+def _add_new(sink: str):
+    """A writer of micro-batches that adds the rows whose change id ``sink`` doesn't hold yet.
+
+    Rows go to ``id_range=<range>/epoch=<epoch>``. A micro-batch that is repeated after a failure
+    replaces what it wrote the first time.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = (batch.dropDuplicates(["change_id"]).withColumn("id_range", F.floor(F.col("change_id") / IDS_IN_RANGE))
+               .withColumn("epoch", F.lit(epoch)).persist())
+        touched = [f"{sink}/id_range={r.id_range}" for r in new.select("id_range").distinct().collect()]
+        held = [path for path in touched if file_status(spark, path) is not None]
+        rows = new
+        if held:
+            known = spark.read.option("basePath", sink).parquet(*held).where(F.col("epoch") != epoch)
+            rows = new.join(known.select("change_id"), "change_id", "left_anti")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("id_range", "epoch").parquet(sink))
+        new.unpersist()
+
+    return write
+
+
 def start_tickets_on_redeem(spark, feed: list[str], out: str, trigger_once: bool = True):
     """Start the ticket and rejects streams; returns the two ``StreamingQuery`` handles.
 
-    Each query deduplicates change ids in its checkpointed state and writes
-    to a Parquet sink, whose commit log makes the output exactly-once across
-    restarts: ``<out>/tickets`` and ``<out>/rejects``, checkpoints under
-    ``<out>/_checkpoints``.
+    Each query adds every change once to its sink, ``<out>/tickets`` or ``<out>/rejects``, also across
+    redelivery and restarts; checkpoints lie under ``<out>/_checkpoints``. ``read_issued`` reads a sink.
     """
-    changes = _firing_changes(change_stream(spark, feed))
+    changes = change_stream(spark, feed)
     queries = []
     for name, frame in (("tickets", redeem_tickets(changes)), ("rejects", redeem_rejects(changes))):
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{out}/_checkpoints/{name}")
-                  .option("path", f"{out}/{name}"))
+        writer = (frame.writeStream.foreachBatch(_add_new(f"{out}/{name}"))
+                  .option("checkpointLocation", f"{out}/_checkpoints/{name}"))
         writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
         queries.append(writer.start())
     return queries
 
 
+def read_issued(spark, out: str, name: str = "tickets") -> DataFrame:
+    """The tickets (or ``rejects``) that the stream with this output folder has written."""
+    shape = (redeem_tickets if name == "tickets" else redeem_rejects)(spark.createDataFrame([], RESERVATION_CHANGE.struct))
+    if file_status(spark, f"{out}/{name}") is None:  # no micro-batch so far
+        return shape
+    return spark.read.schema(shape.schema).parquet(f"{out}/{name}").select(*shape.columns)
+
+
 def stream_tickets_on_redeem(spark, source, output_dir: str | None = None) -> DataFrame:
     """Run ticket issuing on redemption over the whole feed as a stream.
 
@@ -141,7 +171,7 @@ def stream_tickets_on_redeem(spark, source, output_dir: str | None = None) -> Da
     out = output_dir or new_run_dir(spark, "stream_tickets_on_redeem")
     for q in start_tickets_on_redeem(spark, table_paths(t, "reservation_change"), out):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/tickets").select(*TICKET_COLUMNS)
+    return read_issued(spark, out)
 
 
 def redemptions_per_hour_query(spark, feed: list[str], out: str, trigger_once: bool = True):

@@ -71,13 +71,30 @@ def test_stream_equals_batch_across_restarts_and_redelivery(spark, tmp_path):
     write_feed(spark, feed, [first, second, late])
     for q in redeem.start_tickets_on_redeem(spark, [feed], out):
         q.awaitTermination()
-    got = rows(spark.read.parquet(f"{out}/tickets"))
+    got = rows(redeem.read_issued(spark, out))
     t = golden(spark, reservation_change=CHANGES + late)
     assert got == rows(redeem.tickets_on_redeem(spark, t))
-    assert rows(spark.read.parquet(f"{out}/rejects")) == rows(redeem.rejected_redemptions(spark, t))
+    assert rows(redeem.read_issued(spark, out, "rejects")) == rows(redeem.rejected_redemptions(spark, t))
     assert len(got) == 2
 
 
+def test_repeated_micro_batches_write_their_rows_once(spark, tmp_path):
+    """A batch that failed half-way runs again, changes come again later, and ids lie far apart."""
+    far = 5 * redeem.IDS_IN_RANGE
+    first = redeem.redeem_tickets(golden(spark, reservation_change=CHANGES + [change(far, "update", 8, "redeemed")] * 2).reservation_change)
+    more = redeem.redeem_tickets(golden(spark, reservation_change=CHANGES + [change(far + 1, "update", 9, "redeemed")]).reservation_change)
+    add = redeem._add_new(f"{tmp_path}/tickets")
+    for batch, epoch in ((first, 0), (first, 0), (more, 1), (more, 1), (first.limit(0), 2)):
+        add(batch, epoch)
+    assert rows(redeem.read_issued(spark, str(tmp_path))) == sorted(set(rows(first) + rows(more)))
+
+
+def test_tickets_stream_keeps_no_state(spark, sf001, tmp_path):
+    redeem.stream_tickets_on_redeem(spark, sf001, str(tmp_path))
+    assert (tmp_path / "_checkpoints" / "tickets" / "commits").exists()
+    assert not (tmp_path / "_checkpoints" / "tickets" / "state").exists()
+
+
 def test_hourly_redemptions_count_late_and_repeated_changes_once(spark, tmp_path):
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     write_feed(spark, feed, [CHANGES[:2], CHANGES[2:] + CHANGES[:1]])
