@@ -31,21 +31,27 @@ from aerobook.streaming.redeem import file_stream
 from aerobook.tables import Tables
 
 
-def _committed(spark, out: str, before: int | None = None) -> list:
+COMMIT = "epoch long, path string, top_ticket long"
+
+
+def _committed(spark, out: str) -> list:
     if file_status(spark, f"{out}/commits") is None:
         return []
-    commits = spark.read.parquet(f"{out}/commits")
-    if before is not None:
-        commits = commits.where(F.col("epoch") < before)
-    return sorted({(r.epoch, r.path) for r in commits.collect()})
+    return sorted({(r.epoch, r.path) for r in spark.read.schema(COMMIT).parquet(f"{out}/commits").collect()})
+
+
+def _top_ticket(spark, t: Tables, out: str, epoch: int) -> int:
+    """The highest ticket id before this epoch, as the newest earlier commit states it."""
+    if file_status(spark, f"{out}/commits") is not None:
+        commits = spark.read.schema(COMMIT).parquet(f"{out}/commits").where(F.col("epoch") < epoch)
+        if newest := commits.orderBy(F.desc("epoch")).first():
+            return newest.top_ticket
+    return t.top_id("ticket")
 
 
 def start_booking_stream(spark, t: Tables, out: str, as_of=None, trigger_once: bool = True):
     """Start applying the request log of snapshot ``t`` as a stream into ``out``."""
-    start_top = t.ticket.agg(F.coalesce(F.max("ticket_id"), F.lit(0)).alias("m")).first().m
-
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        earlier = _committed(spark, out, before=epoch)
         path = f"{out}/epochs/{epoch}"
         req = batch.dropDuplicates(["request_id"])
         req.write.mode("overwrite").parquet(f"{path}/requests")
@@ -53,16 +59,14 @@ def start_booking_stream(spark, t: Tables, out: str, as_of=None, trigger_once: b
         single = single_ticket_candidates(t, req)
         group_tickets, group_status = group_ticket_candidates(t, req)
         request_statuses(t, req, single, group_status).write.mode("overwrite").parquet(f"{path}/status")
-        top = start_top
-        if earlier:
-            issued_before = spark.read.parquet(*[f"{p}/issued" for _, p in earlier])
-            top = max(top, issued_before.agg(F.coalesce(F.max("ticket_id"), F.lit(0)).alias("m")).first().m)
+        top = _top_ticket(spark, t, out, epoch)
         accepted = single.where("valid").unionByName(group_tickets)
         issued = assign_ids(accepted, ["request_id", "pos"], "ticket_id", start=top)
         (issued.select("request_id", "pos", "ticket_id", "customer_id", "flight_id", "reservation_id", "place",
                        stamp_date(as_of).alias("bought_at"), F.lit(False).alias("is_returned"))
          .write.mode("overwrite").parquet(f"{path}/issued"))
-        spark.createDataFrame([(epoch, path)], "epoch long, path string") \
+        added = spark.read.parquet(f"{path}/issued").agg(F.max("ticket_id")).first()[0]
+        spark.createDataFrame([(epoch, path, added or top)], COMMIT) \
             .write.mode("append").parquet(f"{out}/commits")
 
     stream = file_stream(spark, BOOKING_REQUEST.struct, table_paths(t, "booking_request"))
