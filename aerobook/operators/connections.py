@@ -1,22 +1,33 @@
 """Timetable search: where passengers of a flight can get by changing planes.
 
-For every flight and every point served from where it lands, only the onward flight that lands there
-first matters. These connections are found once, by sorted windows over routes and weeks; the search
-then follows them in rounds of equi-joins, one more flight per round.
+A journey lasts a week at most, so the timetable is split by week: the flights that leave in a week need only
+that week's and the next week's flights. Each week is read once, latest departure first, by as many tasks as its
+destinations fill; no pairs of flights are formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_right
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerobook.plans.common import flights
-from aerobook.session import shared_root
 from aerobook.tables import Tables
 
 SECONDS_PER_KM = 4  # 900 km/h
 CHANGE_MINUTES = 60
 JOURNEY_DAYS = 7
+# Destinations that one task follows at a time; its memory is that of a week's flights times these.
+BLOCK_POINTS = 64
+MICROS = 1_000_000
+# Arrival and number of flights share one integer, so the smallest is the earliest arrival with the fewest flights.
+LEGS = 1024
+NEVER = 2 ** 62
 
 
 def timetable(t: Tables) -> DataFrame:
@@ -30,54 +41,62 @@ def timetable(t: Tables) -> DataFrame:
             .where(F.col("lands") <= F.col("departs") + F.make_dt_interval(days=F.lit(JOURNEY_DAYS))))
 
 
-def first_connections(table: DataFrame) -> DataFrame:
-    """(flight_id, destination, lands, next_flight): the onward flight of each flight that lands first at each point.
+def journeys_of_week(week: pa.Table) -> pa.Table:
+    """Earliest arrivals of the flights marked ``starts`` at the points marked ``followed``.
 
-    Passengers ready to leave and departures of a route are sorted together, latest first, so a running
-    minimum gives the earliest landing still within reach. A journey is shorter than the slots of time
-    that split the routes, so passengers look into their own slot and the one behind it.
+    Later departures come first, so the best ways on from where a flight lands are known when it is read: for
+    each point, the best arrivals of all who are there in time for its k latest departures.
     """
-    slot = F.floor(F.unix_date(F.col("at").cast("date")) / F.lit(JOURNEY_DAYS))
-    onward = table.select(F.col("origin").alias("point"), "destination").distinct()
-    ready = (table.select("flight_id", F.col("destination").alias("point"),
-                          (F.col("lands") + F.make_dt_interval(mins=F.lit(CHANGE_MINUTES))).alias("at"))
-             .select("*", F.explode(F.array(slot, slot + 1)).alias("slot")).join(onward, "point"))
-    leaving = (table.select(F.col("origin").alias("point"), "destination", F.col("departs").alias("at"),
-                            F.struct("lands", F.col("flight_id").alias("next_flight")).alias("landing"))
-               .withColumn("slot", slot))
-    latest_first = Window.partitionBy("point", "destination", "slot").orderBy(F.desc("at"))
-    return (ready.unionByName(leaving, allowMissingColumns=True)
-            .withColumn("first", F.min("landing").over(latest_first))
-            .where("flight_id IS NOT NULL AND first IS NOT NULL")
-            .groupBy("flight_id", "destination").agg(F.min("first").alias("first"))
-            .select("flight_id", "destination", "first.*"))
+    week = week.sort_by([("departs", "descending")])
+    targets = pc.unique(week["destination"].filter(week["followed"]))
+    target = pc.fill_null(pc.index_in(week["destination"], value_set=targets), -1).to_pylist()
+    first = week["departs"][-1].cast(pa.int64()).as_py()
+    departs, lands = (week[c].cast(pa.int64()).to_numpy() - first for c in ("departs", "lands"))
+    starting = np.flatnonzero(week["starts"].to_numpy())
+    arrivals = np.full((len(starting), len(targets)), NEVER)
+    row_of = dict(zip(starting.tolist(), arrivals))
+    nowhere = np.full(len(targets), NEVER)
+    onward = defaultdict(lambda: ([], [nowhere]))  # by point: departures, latest first, and the arrivals they allow
+    change = CHANGE_MINUTES * 60 * MICROS
+    for i, (leaves, left, lies, landed) in enumerate(zip(week["origin"].to_pylist(), departs.tolist(),
+                                                         week["destination"].to_pylist(), lands.tolist())):
+        times, best = onward[lies]
+        reached = best[bisect_right(times, -(landed + change))] + 1
+        if target[i] >= 0:
+            reached[target[i]] = landed * LEGS + 1
+        if i in row_of:
+            row_of[i][:] = reached
+        times, best = onward[leaves]
+        times.append(-left)
+        best.append(np.minimum(best[-1], reached))
+    latest = departs[starting] + JOURNEY_DAYS * 24 * 3600 * MICROS
+    flight, point = np.nonzero(arrivals // LEGS <= latest[:, None])
+    found = arrivals[flight, point]
+    starts = week.take(starting[flight])
+    out = pa.table({"flight_id": starts["flight_id"], "destination": targets.take(pa.array(point)),
+                    "arrival": pa.array(found // LEGS + first).cast(week.schema.field("departs").type),
+                    "legs": pa.array((found % LEGS).astype("int32"))})
+    return out.filter(pc.not_equal(starts["origin"], out["destination"]))
 
 
 def onward_journeys(spark, source) -> DataFrame:
     """Every point that passengers of a flight can reach within a week, the earliest arrival and the fewest flights for it.
 
-    Round k holds, per flight and point, the earliest arrival with at most k flights; only arrivals that
-    the round made earlier are followed further, until there are none. A change takes an hour at least.
-    The point that the flight left from is no destination, though journeys may lead through it.
+    A change takes an hour at least. The point that the flight left from is no destination, though journeys
+    may lead through it. Each flight is sent to the week it leaves in, where journeys start with it, and to the
+    week before, where they go on with it; once for each block of destinations.
     """
     t = Tables.of(spark, source)
-    shared_root(spark)
-    table = timetable(t).checkpoint()
-    connections = first_connections(table).withColumnsRenamed({"flight_id": "last_flight", "lands": "arrival"}).checkpoint()
-    reached = table.select("flight_id", "origin", "departs", "destination", F.col("lands").alias("arrival"),
-                           F.lit(1).alias("legs"), F.col("flight_id").alias("last_flight"))
-    legs, journey = 1, ["flight_id", "origin", "departs", "destination"]
-    while True:
-        further = (reached.where(F.col("legs") == legs).drop("destination", "arrival", "legs")
-                   .join(connections, "last_flight")
-                   .where(F.col("arrival") <= F.col("departs") + F.make_dt_interval(days=F.lit(JOURNEY_DAYS)))
-                   .select(*journey, "arrival", F.lit(legs + 1).alias("legs"), F.col("next_flight").alias("last_flight")))
-        reached = (reached.unionByName(further).groupBy(*journey)
-                   .agg(F.min(F.struct("arrival", "legs", "last_flight")).alias("best"))
-                   .select(*journey, "best.*").checkpoint())
-        legs += 1
-        if reached.where(F.col("legs") == legs).isEmpty():
-            return reached.where("destination <> origin").select("flight_id", "destination", "arrival", "legs")
+    blocks = t.voyage.select("destination_point").distinct().count() // BLOCK_POINTS + 1
+    week = F.floor(F.unix_date(F.col("departs").cast("date")) / F.lit(JOURNEY_DAYS))
+    sent = (timetable(t).where("origin IS NOT NULL AND destination IS NOT NULL")
+            .select("*", week.alias("own_week"), F.explode(F.array(week, week - 1)).alias("week"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .select("flight_id", "origin", "destination", "departs", "lands", "week", "block",
+                    (F.col("week") == F.col("own_week")).alias("starts"),
+                    (F.pmod(F.hash("destination"), F.lit(blocks)) == F.col("block")).alias("followed")))
+    return sent.groupBy("week", "block").applyInArrow(
+        journeys_of_week, "flight_id bigint, destination string, arrival timestamp_ntz, legs int")
 
 
 ONWARD_JOURNEYS_SQL = """

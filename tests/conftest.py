@@ -15,6 +15,9 @@ def data_dir(sf: str) -> str:
 def spark(tmp_path_factory):
     session = build_session("local[4]", "aerobook-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g",
+                                   "spark.eventLog.enabled": "true", "spark.eventLog.rolling.enabled": "false",
+                                   "spark.eventLog.compress": "false", "spark.eventLog.buffer.kb": "1k",
+                                   "spark.eventLog.dir": f"file://{tmp_path_factory.mktemp('events')}",
                                    "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

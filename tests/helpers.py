@@ -1,8 +1,10 @@
 """Comparison helpers shared by the tests."""
 
+import json
 import math
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 
 def norm(value):
@@ -31,3 +33,17 @@ def assert_same_bag(df, con, sql):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def shuffled_rows(spark, run):
+    """Rows that the tasks started by ``run()`` wrote to shuffles, from the session's event log."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty(30_000)
+    log = next(Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://")).glob(f"{spark.sparkContext.applicationId}*"))
+    before = log.stat().st_size
+    run()
+    bus.waitUntilEmpty(30_000)
+    with log.open() as lines:
+        lines.seek(before)
+        ended = [json.loads(x) for x in lines if x.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return sum(x["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for x in ended)

@@ -7,7 +7,7 @@ from aerobook.operators import connections
 from aerobook.plans import audits
 from tests.conftest import duck_over
 from tests.golden import D, change, ts
-from tests.helpers import assert_same_bag
+from tests.helpers import assert_same_bag, shuffled_rows
 from tests.test_upkeep import rows, stored
 
 UTC = dt.timezone.utc
@@ -38,6 +38,18 @@ def test_fewest_flights_among_equal_arrivals(spark, tmp_path):
     assert (3, "D", ts(2021, 1, 1, 13), 3) in got
 
 
+def test_busy_points_shuffle_few_rows_per_flight(spark, tmp_path):
+    """Every point is reached from every other within the week; ways through each of them aren't formed one by one."""
+    points = range(20)
+    pairs = [(a, b) for a in points for b in points if a != b]
+    source = stored(spark, tmp_path, voyage=[(i, "odd", f"P{a}", f"P{b}", 900, D, 1) for i, (a, b) in enumerate(pairs)],
+                    flight=[(i, i % len(pairs), 1, 1, ts(2021, 1, 1, 0) + dt.timedelta(minutes=7 * i)) for i in range(2 * len(pairs))])
+    rows_out = []
+    shuffled = shuffled_rows(spark, lambda: rows_out.append(connections.onward_journeys(spark, source).count()))
+    assert rows_out[0] > 10 * 2 * len(pairs)
+    assert shuffled < 10 * 2 * len(pairs)
+
+
 def test_no_flights_give_no_journeys(spark, tmp_path):
     assert rows(connections.onward_journeys(spark, stored(spark, tmp_path, flight=[]))) == []
 
