@@ -47,15 +47,11 @@ def unclassified_seat_tickets(spark, source) -> DataFrame:
     flight_caps = flights(t, "aircraft_id").join(aircraft_capacity(t), "aircraft_id")
     tickets = (t.rows("ticket", "ticket_id", "flight_id", "place", by="flight_id")
                .join(flight_caps, "flight_id"))
-    outside = F.col("place") < 1
-    outside = outside | (F.col("place") > F.col("places_number"))
-    out_of_capacity = tickets.where(outside).withColumn("issue", F.lit("out_of_capacity"))
-    no_class = (tickets.where(~outside)
-                .join(ranges, (F.col("aircraft_type_id") == F.col("range_type_id"))
-                      & F.col("place").between(F.col("range_start"), F.col("range_end")), "left_anti")
-                .withColumn("issue", F.lit("no_class")))
-    cols = ["ticket_id", "flight_id", "place", "issue"]
-    return out_of_capacity.select(*cols).unionByName(no_class.select(*cols))
+    outside = (F.col("place") < 1) | (F.col("place") > F.col("places_number"))
+    in_class = (F.col("aircraft_type_id") == F.col("range_type_id")) & F.col("place").between(F.col("range_start"), F.col("range_end"))
+    return (tickets.where(outside.isNotNull()).join(ranges, ~outside & in_class, "left_anti")
+            .select("ticket_id", "flight_id", "place",
+                    F.when(outside, F.lit("out_of_capacity")).otherwise(F.lit("no_class")).alias("issue")))
 
 
 UNCLASSIFIED_SEAT_TICKETS_SQL = """

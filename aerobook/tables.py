@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.schema import SPECS
+from aerobook.session import stored_bytes
+
+# Stored bytes that one task may group or join: about a million tickets.
+TASK_BYTES = 16 * 1024 ** 2
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Rows hash-partitioned on a column, those of large tables into parts of bounded size.
+
+    Adaptive execution merges partitions by their size in the shuffle; in the hash tables and sorts of a task,
+    the same rows take many times that. It leaves a given number of partitions as it is, so that number grows
+    with the stored files behind ``rows``.
+    """
+    spark = rows.sparkSession
+    parts = -(-stored_bytes(spark, [unquote(f) for f in rows.inputFiles()]) // TASK_BYTES)
+    if parts <= 1:
+        return rows.repartition(by)
+    return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), by)
 
 
 class Tables:
@@ -78,7 +97,7 @@ class Tables:
             raise ValueError(f"projection of {name} must keep {spec.id_column}")
         df = self[name].select(*cols)
         if by is not None:
-            df = df.repartition(by)
+            df = spread(df, by)
         return df.distinct()
 
     def register_views(self, names=None, prefix: str = "") -> None:
