@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from aerobook.schema import BOOKING_TABLES, SPECS, TableSpec
 from aerobook.session import new_run_dir
-from aerobook.tables import Tables
+from aerobook.tables import Tables, spread, union_all
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
 
@@ -130,17 +130,16 @@ def delete_blocked_parents(spark, source) -> DataFrame:
     """For every parent row, whether deleting it would be refused.
 
     A parent is blocked while any referring column of any child holds its
-    id; null references block nothing. Referenced values are reduced to
-    distinct values map-side before they meet the parent ids.
+    id; null references block nothing. Referenced and parent ids are made
+    distinct and joined in one partitioning, in parts of bounded size.
     """
     t = Tables.of(spark, source)
     parts = []
     for parent, refs in REFERENCES.items():
         key = SPECS[parent].id_column
-        used = reduce(DataFrame.unionByName,
-                      [t[child].select(F.col(col).alias("row_id")).where(F.col("row_id").isNotNull()).distinct()
-                       for child, col in refs]).distinct().withColumn("is_blocked", F.lit(True))
-        ids = t[parent].select(F.col(key).alias("row_id")).distinct()
+        values = union_all([t[child].select(F.col(col).alias("row_id")) for child, col in refs]).where("row_id IS NOT NULL")
+        used = spread(values, "row_id").distinct().withColumn("is_blocked", F.lit(True))
+        ids = spread(t[parent].select(F.col(key).alias("row_id")), "row_id").distinct()
         parts.append(ids.join(used, "row_id", "left")
                      .select(F.lit(parent).alias("table_name"), "row_id",
                              F.coalesce("is_blocked", F.lit(False)).alias("is_blocked")))
@@ -163,12 +162,12 @@ def _mark_table(rows: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
     """Distinct rows of one table with a ``reasons`` array, empty for a row that is kept.
 
     ``parents`` maps each parent table to its kept rows. Exact repeats
-    collapse first; foreign keys are checked against distinct orphan values,
+    collapse first, in the partitioning by id that finds shared ids too; foreign keys are checked against distinct orphan values,
     which are few, so marking rows needs no shuffle of the child on a
     possibly skewed key.
     """
     key = spec.id_column
-    rows = rows.distinct()
+    rows = spread(rows, key).distinct()
     dup_ids = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
                .where(F.col("count") > 1).select(F.col(key).alias("_dup"), F.lit(True).alias("_is_dup")))
     marked = rows.join(dup_ids, rows[key] == dup_ids["_dup"], "left").drop("_dup")
