@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerobook.operators.joins import join_splitting_hot_keys
 from aerobook.plans.common import flights
+from aerobook.session import shared_root
 from aerobook.tables import Tables
 
 
@@ -117,7 +118,10 @@ def cancellation_risk_scores(spark, source, max_iter: int = 25) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     t = Tables.of(spark, source)
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(reservation_features(t))
+    shared_root(spark)
+    # The fit reads its rows several times and the scores once more; the features are worked out once.
+    rates = reservation_features(t).select("reservation_id", "customer_id", "flight_id", "state", "is_cancelled", "label", *FEATURES)
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rates.checkpoint())
     train = data.where(~is_open())
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01).fit(train)
     scored = model.transform(data.where(is_open()))

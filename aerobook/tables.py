@@ -24,8 +24,8 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     parts = -(-stored_bytes(spark, [unquote(f) for f in rows.inputFiles()]) // TASK_BYTES)
-    if parts <= 1:
-        return rows.repartition(by)
+    if parts <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(by)  # merging leaves a part for each core
     return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), by)
 
 
