@@ -33,7 +33,7 @@ def text_value(raw: Column) -> Column:
     plain = F.split(raw, r"\\\\")
     for escaped, character in ((r"\n", "\n"), (r"\r", "\r"), (r"\t", "\t"), (r"\,", ",")):
         plain = F.transform(plain, lambda x: F.replace(x, F.lit(escaped), F.lit(character)))
-    return F.when(raw != F.lit(TEXT_NULL), F.array_join(plain, "\\"))
+    return F.when(~raw.contains("\\"), raw).when(raw != F.lit(TEXT_NULL), F.array_join(plain, "\\"))
 
 
 def csv_value(raw: Column) -> Column:
@@ -130,8 +130,10 @@ def parse_text_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | Non
     ``cast:<column>``. ``null_value`` adds a second text that means null,
     for files that write NULL instead of the marker.
     """
-    values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(TEXT_FIELD), F.lit(1)), text_value)
-    return _typed(lines, values, spec, columns, null_value)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(TEXT_FIELD), F.lit(1))
+    # Most lines escape no comma; they and their fields take the plain way.
+    fields = F.when(F.col("value").contains("\\,"), fields).otherwise(F.split("value", ","))
+    return _typed(lines, F.transform(fields, text_value), spec, columns, null_value)
 
 
 def _refuse_bad_lines(parsed: DataFrame, spec: TableSpec) -> DataFrame:
