@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerobook.operators.joins import bounded_broadcast
 from aerobook.schema import BOOKING_TABLES, SPECS, TableSpec
-from aerobook.session import new_run_dir
+from aerobook.session import new_run_dir, shared_root
 from aerobook.tables import Tables, spread, union_all
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
@@ -158,28 +159,27 @@ def _sql_for_delete_blocked() -> str:
 DELETE_BLOCKED_PARENTS_SQL = _sql_for_delete_blocked()
 
 
-def _mark_table(rows: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
+def _mark_table(table: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
     """Distinct rows of one table with a ``reasons`` array, empty for a row that is kept.
 
     ``parents`` maps each parent table to its kept rows. Exact repeats
-    collapse first, in the partitioning by id that finds shared ids too; foreign keys are checked against distinct orphan values,
-    which are few, so marking rows needs no shuffle of the child on a
-    possibly skewed key.
+    collapse first, in the partitioning by id that finds shared ids too. The
+    rows stay in it unless a foreign key has very many orphan values: keys are
+    checked as single columns, and only the orphans found are brought to the rows.
     """
     key = spec.id_column
-    rows = spread(rows, key).distinct()
-    dup_ids = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
-               .where(F.col("count") > 1).select(F.col(key).alias("_dup"), F.lit(True).alias("_is_dup")))
-    marked = rows.join(dup_ids, rows[key] == dup_ids["_dup"], "left").drop("_dup")
+    same_id = F.count("*").over(Window.partitionBy(key))
+    marked = spread(table, key).distinct().withColumn("_shared", F.col(key).isNotNull() & (same_id > 1))
     reasons = F.concat(
         F.transform(_failed_rules(spec), lambda v: F.concat_ws(":", v["rule"], v["column_name"])),
-        F.when(F.col("_is_dup"), F.array(F.lit(f"primary_key:{key}"))).otherwise(F.array().cast("array<string>")))
-    marked = marked.withColumn("reasons", reasons).drop("_is_dup")
+        F.when(F.col("_shared"), F.array(F.lit(f"primary_key:{key}"))).otherwise(F.array().cast("array<string>")))
+    marked = marked.withColumn("reasons", reasons).drop("_shared")
     for column, (parent, pkey) in spec.foreign_keys.items():
-        values = marked.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        values = spread(table.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()), "_v").distinct()
+        shared_root(table.sparkSession)
         orphans = (values.join(parents[parent].select(F.col(pkey).alias("_v")), "_v", "left_anti")
-                   .withColumn("_orphan", F.lit(True)))
-        marked = (marked.join(orphans, marked[column] == orphans["_v"], "left")
+                   .withColumn("_orphan", F.lit(True)).checkpoint())
+        marked = (marked.join(bounded_broadcast(orphans), marked[column] == orphans["_v"], "left")
                   .withColumn("reasons", F.when(F.col("_orphan"), F.array_append("reasons", F.lit(f"foreign_key:{column}")))
                               .otherwise(F.col("reasons")))
                   .drop("_v", "_orphan"))
@@ -193,7 +193,7 @@ def _split_table(rows: DataFrame, spec: TableSpec, parents: dict) -> tuple[DataF
 
 
 def split_valid_rows(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table, (kept rows, rejected rows with reasons), as lazy frames.
+    """Per table, (kept rows, rejected rows with reasons); only orphans are looked up at once.
 
     A row is rejected for a broken not_null, enum or length rule, for an id
     shared with a different row, or for a non-null foreign key naming no

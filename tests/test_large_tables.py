@@ -3,6 +3,8 @@
 import pytest
 
 from aerobook import tables
+from aerobook.operators import integrity
+from aerobook.schema import TICKET
 from aerobook.tables import Tables
 
 
@@ -13,3 +15,18 @@ def test_parts_grow_with_the_table(spark, sf01, monkeypatch, by):
     per_task = [r[0] for r in tickets.groupBy(tables.F.spark_partition_id()).count().select("count").collect()]
     assert len(per_task) > 15
     assert sum(per_task) == Tables(spark, sf01).ticket.select("ticket_id", "flight_id").distinct().count()
+
+
+def test_tickets_without_a_reservation_are_checked_in_many_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 16 * 1024)
+    t = Tables(spark, sf01)
+    # One ticket in a hundred names a reservation, an unknown one.
+    tickets = t.ticket.withColumn("reservation_id", tables.F.expr("CASE WHEN ticket_id % 100 = 0 THEN -ticket_id END"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are over it
+    try:
+        marked = integrity._mark_table(tickets, TICKET, t)
+        found = marked.groupBy(tables.F.spark_partition_id()).agg(tables.F.count("*"), tables.F.sum(tables.F.size("reasons"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert max(r[1] for r in found) < sum(r[1] for r in found) / 4
