@@ -12,7 +12,7 @@ from aerobook.session import new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter, read_snapshot
 from aerobook.streaming.redeem import tickets_on_redeem
 from aerobook.streaming.upsert import reservation_state_upsert
-from aerobook.tables import Tables
+from aerobook.tables import Tables, spread
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -26,7 +26,7 @@ def issue_missing_tickets(spark, t: Tables, out: str) -> Tables:
     first = (tickets_on_redeem(spark, t).where("reservation_id IS NOT NULL").groupBy("reservation_id")
              .agg(F.min_by(F.struct("change_id", "customer_id", "flight_id", "place", "bought_at", "is_returned"),
                            "change_id").alias("w")).select("reservation_id", "w.*"))
-    named = t.ticket.select("reservation_id").where("reservation_id IS NOT NULL").distinct()
+    named = spread(t.ticket.select("reservation_id").where("reservation_id IS NOT NULL"), "reservation_id")
     top = t.ticket.agg(F.coalesce(F.max("ticket_id"), F.lit(0))).scalar()
     w = SnapshotWriter(spark, t, out)
     w.append("ticket", assign_ids(first.join(named, "reservation_id", "left_anti"), ["change_id"], "ticket_id", start=top))

@@ -17,7 +17,7 @@ from aerobook.schema import RESERVATION
 from aerobook.session import file_status, new_run_dir
 from aerobook.sources.snapshots import SnapshotWriter, table_paths
 from aerobook.streaming.redeem import change_stream
-from aerobook.tables import Tables
+from aerobook.tables import Tables, spread
 
 COLUMNS = RESERVATION.column_names
 VERSION = ["_changed_at", "_change_id"]
@@ -50,11 +50,12 @@ def reservation_state_upsert(spark, source, output_dir: str | None = None) -> Da
     Reservations with a change take customer, flight, cancellation and state
     from the winning change; others stay as they are, dirty states
     included; reservations only in the feed are added. Applying the same
-    feed again gives the same table. Writes and returns the merged table.
+    feed again gives the same table. Changes delivered twice cannot alter
+    which one wins. Writes and returns the merged table.
     """
     t = Tables.of(spark, source)
-    winners = winning_changes(t.reservation_change.dropDuplicates(["change_id"]))
-    base = t.rows("reservation")
+    winners = winning_changes(spread(t.reservation_change, "reservation_id"))
+    base = t.rows("reservation", by="reservation_id")
     merged = base.join(winners.select("reservation_id"), "reservation_id", "left_anti") \
         .unionByName(winners.select(*COLUMNS))
     w = SnapshotWriter(spark, t, output_dir or new_run_dir(spark, "reservation_state_upsert"))

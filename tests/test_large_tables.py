@@ -5,6 +5,7 @@ import pytest
 from aerobook import tables
 from aerobook.operators import integrity
 from aerobook.schema import TICKET
+from aerobook.streaming.upsert import reservation_state_upsert
 from aerobook.tables import Tables
 
 
@@ -30,3 +31,10 @@ def test_tickets_without_a_reservation_are_checked_in_many_tasks(spark, sf01, mo
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert max(r[1] for r in found) < sum(r[1] for r in found) / 4
+
+
+def test_reservations_are_merged_in_many_tasks(spark, sf01, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "TASK_BYTES", 16 * 1024)
+    merged = reservation_state_upsert(spark, sf01, str(tmp_path))
+    per_file = [r[0] for r in merged.groupBy(tables.F.input_file_name()).count().select("count").collect()]
+    assert max(per_file) < sum(per_file) / 8
