@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from aerobook.operators.joins import bounded_broadcast
 from aerobook.schema import BOOKING_TABLES, SPECS, TableSpec
 from aerobook.session import new_run_dir, shared_root
-from aerobook.tables import Tables, spread, union_all
+from aerobook.tables import Tables, is_small, spread, union_all
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
 
@@ -164,8 +164,9 @@ def _mark_table(table: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
 
     ``parents`` maps each parent table to its kept rows. Exact repeats
     collapse first, in the partitioning by id that finds shared ids too. The
-    rows stay in it unless a foreign key has very many orphan values: keys are
-    checked as single columns, and only the orphans found are brought to the rows.
+    rows stay in it unless a foreign key has very many orphan values: the ids of
+    a small parent table are brought to the rows. For a large one, the key is read
+    as a single column first, and only the orphans found are brought to the rows.
     """
     key = spec.id_column
     same_id = F.count("*").over(Window.partitionBy(key))
@@ -175,14 +176,18 @@ def _mark_table(table: DataFrame, spec: TableSpec, parents: dict) -> DataFrame:
         F.when(F.col("_shared"), F.array(F.lit(f"primary_key:{key}"))).otherwise(F.array().cast("array<string>")))
     marked = marked.withColumn("reasons", reasons).drop("_shared")
     for column, (parent, pkey) in spec.foreign_keys.items():
-        values = spread(table.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()), "_v").distinct()
-        shared_root(table.sparkSession)
-        orphans = (values.join(parents[parent].select(F.col(pkey).alias("_v")), "_v", "left_anti")
-                   .withColumn("_orphan", F.lit(True)).checkpoint())
-        marked = (marked.join(bounded_broadcast(orphans), marked[column] == orphans["_v"], "left")
-                  .withColumn("reasons", F.when(F.col("_orphan"), F.array_append("reasons", F.lit(f"foreign_key:{column}")))
+        ids = parents[parent].select(F.col(pkey).alias("_v"))
+        if is_small(ids):
+            found, orphan = F.broadcast(ids.distinct()), F.col(column).isNotNull() & F.col("_v").isNull()
+        else:
+            values = spread(table.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()), "_v").distinct()
+            shared_root(table.sparkSession)
+            found = bounded_broadcast(values.join(ids, "_v", "left_anti").checkpoint())
+            orphan = F.col("_v").isNotNull()
+        marked = (marked.join(found, F.col(column) == F.col("_v"), "left")
+                  .withColumn("reasons", F.when(orphan, F.array_append("reasons", F.lit(f"foreign_key:{column}")))
                               .otherwise(F.col("reasons")))
-                  .drop("_v", "_orphan"))
+                  .drop("_v"))
     return marked
 
 

@@ -15,6 +15,16 @@ from aerobook.session import stored_bytes
 TASK_BYTES = 16 * 1024 ** 2
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """Size of the stored files behind ``rows``; 0 if they don't come from files."""
+    return stored_bytes(rows.sparkSession, [unquote(f) for f in rows.inputFiles()])
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files that a single task may group or join, so that a column of them can be broadcast."""
+    return 0 < file_bytes(rows) <= TASK_BYTES
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Rows hash-partitioned on a column, those of large tables into parts of bounded size.
 
@@ -23,7 +33,7 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     with the stored files behind ``rows``.
     """
     spark = rows.sparkSession
-    parts = -(-stored_bytes(spark, [unquote(f) for f in rows.inputFiles()]) // TASK_BYTES)
+    parts = -(-file_bytes(rows) // TASK_BYTES)
     if parts <= spark.sparkContext.defaultParallelism:
         return rows.repartition(by)  # merging leaves a part for each core
     return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), by)

@@ -4,7 +4,7 @@ import pytest
 
 from aerobook import tables
 from aerobook.operators import integrity
-from aerobook.schema import TICKET
+from aerobook.schema import RESERVATION, TICKET
 from aerobook.streaming.upsert import reservation_state_upsert
 from aerobook.tables import Tables
 
@@ -33,6 +33,31 @@ def test_tickets_without_a_reservation_are_checked_in_many_tasks(spark, sf01, mo
     assert max(r[1] for r in found) < sum(r[1] for r in found) / 4
 
 
+def test_keys_of_small_parent_tables_take_no_pass_of_their_own(spark, sf01):
+    t = Tables(spark, sf01)
+    spark.sparkContext.setJobGroup("marking", "")
+    try:
+        integrity._mark_table(t.reservation, RESERVATION, t)
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("marking"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("task_bytes", [1, 16 * 1024 ** 2])
+def test_unknown_keys_are_found_beside_small_and_large_parent_tables(spark, tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(tables, "TASK_BYTES", task_bytes)
+    parents = {}
+    for name, key in (("passenger", "customer_id"), ("flight", "flight_id")):
+        spark.createDataFrame([(1,), (1,), (2,), (None,)], f"{key} bigint").write.parquet(str(tmp_path / name))
+        parents[name] = spark.read.parquet(str(tmp_path / name))
+    held = [(1, 1, 1, False, "redeemed"), (1, 1, 1, False, "redeemed"), (2, None, 9, False, "redeemed"),
+            (3, 9, None, True, "redeemed"), (None, 2, 2, True, "redeemed"), (5, 9, 9, True, "paid")]
+    marked = integrity._mark_table(spark.createDataFrame(held, RESERVATION.struct), RESERVATION, parents)
+    assert sorted(map(tuple, marked.select("reservation_id", "reasons").collect()), key=str) == [
+        (1, []), (2, ["foreign_key:flight_id"]), (3, ["not_null:flight_id", "foreign_key:customer_id"]),
+        (5, ["enum:state", "foreign_key:customer_id", "foreign_key:flight_id"]), (None, ["not_null:reservation_id"])]
+
+
 def test_reservations_are_merged_in_many_tasks(spark, sf01, monkeypatch, tmp_path):
     monkeypatch.setattr(tables, "TASK_BYTES", 16 * 1024)
     merged = reservation_state_upsert(spark, sf01, str(tmp_path))
