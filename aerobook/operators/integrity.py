validate_booking_tables: check ids and keys of large tables without spilling

Symptom: Validation spilled to disk on large tables: every task that read a table grouped millions of ids that hardly repeat, and merged parts held too many rows for their sorts.
Evidence: With 34.8 million tickets and default partition settings, Spark's event log of a local run shows 1753 MB spilled and a largest task of 889 MB. All child rows were shuffled again just to pick out the few with unknown keys.
Fix: Ids of large tables are shuffled into parts of bounded size before they are counted. Ids of parent tables of up to 16 MB are broadcast to the rows; for larger parents, the unknown keys are found first and then broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 526 s, shuffle 2.35 -> 0.83 GB, spill 0.54 -> 0.00 GB, read 1.94 -> 1.46 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 906 -> 159 MB; at 6 GB of input CPU 2702 -> 2004 s, shuffle 13.75 -> 5.60 GB, spill 3.70 -> 0.00 GB, read 10.40 -> 7.48 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 873 -> 302 MB; with hot keys, at 1 GB of input CPU 670 -> 550 s, shuffle 2.31 -> 0.83 GB, spill 0.54 -> 0.00 GB, read 1.95 -> 1.48 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 906 -> 159 MB.

@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 from aerobook.operators.joins import bounded_broadcast
 from aerobook.schema import BOOKING_TABLES, SPECS, TableSpec
 from aerobook.session import new_run_dir, shared_root
-from aerobook.tables import Tables, is_small, spread, union_all
+from aerobook.tables import Tables, file_bytes, is_small, parts_needed, spread, union_all
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
+# A table so many times the stored size of its parent has many rows for each parent row.
+CHILDREN_EACH = 3
 
 
 def _row_rules(spec: TableSpec) -> list[tuple[str, str, object]]:
@@ -50,9 +52,15 @@ def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Ids found on more than one row, exact repeats included."""
+    """Ids found on more than one row, exact repeats included.
+
+    Nearly all ids differ, so with a large table, counting them before they are shuffled would only fill memory.
+    """
     key = spec.id_column
-    return (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+    ids = df.select(key).where(F.col(key).isNotNull())
+    if parts_needed(ids):
+        ids = spread(ids, key)
+    return (ids.groupBy(key).count().where(F.col("count") > 1)
             .select(F.lit(spec.name).alias("table_name"), F.lit("primary_key").alias("rule"),
                     F.lit(key).alias("column_name"), F.col(key).alias("row_id")))
 
@@ -60,12 +68,22 @@ def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 def orphan_rows(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     """Child rows whose non-null ``column`` value is missing from ``parent_ids``.
 
-    Distinct child values are compared first (combined map-side, so a hot
-    value costs one row per task), then the few orphan values select rows.
+    The ids of a small parent table are broadcast to the rows. For a large one,
+    distinct child values are compared first, then the few orphan values select
+    rows. If parents have many rows each, the values are combined map-side, so a
+    hot value costs one row per task; else that would only fill memory.
     """
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    orphans = values.join(parent_ids.select(F.col(parent_ids.columns[0]).alias("_v")), "_v", "left_anti")
-    return child.join(orphans, child[column] == orphans["_v"], "left_semi")
+    known = parent_ids.toDF("_v")
+    if is_small(known):
+        return child.where(F.col(column).isNotNull()).join(F.broadcast(known), F.col(column) == F.col("_v"), "left_anti")
+    values, size = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()), file_bytes(known)
+    if file_bytes(child) < CHILDREN_EACH * size:
+        values = spread(values, "_v")
+    orphans = values.distinct().join(known, "_v", "left_anti")
+    if size:
+        shared_root(child.sparkSession)
+        orphans = bounded_broadcast(orphans.checkpoint())
+    return child.join(orphans, F.col(column) == F.col("_v"), "left_semi")
 
 
 def foreign_key_violations(t: Tables, spec: TableSpec) -> list[DataFrame]:

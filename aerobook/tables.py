@@ -25,6 +25,13 @@ def is_small(rows: DataFrame) -> bool:
     return 0 < file_bytes(rows) <= TASK_BYTES
 
 
+def parts_needed(rows: DataFrame) -> int:
+    """Number of parts of bounded size for a large table; 0 if a part for each core is small enough."""
+    spark = rows.sparkSession
+    parts = -(-file_bytes(rows) // TASK_BYTES)
+    return 0 if parts <= spark.sparkContext.defaultParallelism else max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Rows hash-partitioned on a column, those of large tables into parts of bounded size.
 
@@ -32,11 +39,8 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     the same rows take many times that. It leaves a given number of partitions as it is, so that number grows
     with the stored files behind ``rows``.
     """
-    spark = rows.sparkSession
-    parts = -(-file_bytes(rows) // TASK_BYTES)
-    if parts <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(by)  # merging leaves a part for each core
-    return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), by)
+    parts = parts_needed(rows)
+    return rows.repartition(parts, by) if parts else rows.repartition(by)
 
 
 class Tables:

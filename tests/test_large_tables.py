@@ -58,6 +58,27 @@ def test_unknown_keys_are_found_beside_small_and_large_parent_tables(spark, tmp_
         (5, ["enum:state", "foreign_key:customer_id", "foreign_key:flight_id"]), (None, ["not_null:reservation_id"])]
 
 
+def test_repeated_ids_are_counted_in_many_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 16 * 1024)
+    tickets = Tables(spark, sf01).ticket
+    twice = integrity.primary_key_violations(tickets.unionByName(tickets), TICKET)
+    per_task = [r[0] for r in twice.groupBy(tables.F.spark_partition_id()).count().select("count").collect()]
+    assert sum(per_task) == tickets.select("ticket_id").distinct().count()
+    assert max(per_task) < sum(per_task) / 8
+
+
+@pytest.mark.parametrize(("task_bytes", "children_each"), [(16 * 1024 ** 2, 3), (1, 0), (1, 10 ** 6)])
+def test_orphans_are_found_beside_small_and_large_parent_tables(spark, tmp_path, monkeypatch, task_bytes, children_each):
+    monkeypatch.setattr(tables, "TASK_BYTES", task_bytes)
+    monkeypatch.setattr(integrity, "CHILDREN_EACH", children_each)
+    held = [(1, 1), (2, 7), (2, 7), (3, None), (None, 8), (4, 2)]
+    spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id bigint").write.parquet(str(tmp_path / "parent"))
+    spark.createDataFrame(held, "ticket_id bigint, customer_id bigint").write.parquet(str(tmp_path / "child"))
+    child, parent = (spark.read.parquet(str(tmp_path / name)) for name in ("child", "parent"))
+    found = integrity.orphan_rows(child, "customer_id", parent)
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 7), (2, 7), (None, 8)]
+
+
 def test_reservations_are_merged_in_many_tasks(spark, sf01, monkeypatch, tmp_path):
     monkeypatch.setattr(tables, "TASK_BYTES", 16 * 1024)
     merged = reservation_state_upsert(spark, sf01, str(tmp_path))
