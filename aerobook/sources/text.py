import_booking_text_files: number only the refused lines

Symptom: The import spilled to disk. To know the line number of a few refused lines, it shuffled and sorted the whole text of every file, once for the rows to load and once for the quarantine.
Evidence: With 3.5 million tickets and default partition settings, Spark's event log of a local run shows 62 MB spilled, in the sort behind the numbering, and a largest task of 453 MB.
Fix: Lines are parsed where they are read, and good ones are written from there. Only refused lines are joined with the line counts of the file splits to get their numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1386 -> 1050 s, shuffle 4.21 -> 0.00 GB, spill 1.45 -> 0.00 GB, read 20.93 -> 15.86 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 940 -> 34 MB; at 6 GB of input CPU 6212 -> 4484 s, shuffle 22.77 -> 0.00 GB, spill 8.61 -> 0.00 GB, read 120.29 -> 91.05 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 906 -> 34 MB; with hot keys, at 1 GB of input CPU 1387 -> 1052 s, shuffle 4.42 -> 0.00 GB, spill 1.61 -> 0.00 GB, read 20.22 -> 15.32 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -42,16 +42,30 @@ def csv_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), quoted).when(raw != "", raw)
 
 
+def _raw_lines(spark, path: str, **options) -> DataFrame:
+    """Lines of text files with their split of the file and a number that is consecutive inside a split."""
+    return (spark.read.options(**options).text(path)
+            .select("value", F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("block_start"),
+                    F.monotonically_increasing_id().alias("_mid")))
+
+
 def _lines_by_split(spark, path: str, **options) -> DataFrame:
-    """Lines of text files with their split of the file and their 0-based position in it.
+    """Lines of text files with their split of the file and their 0-based position in it."""
+    return (_raw_lines(spark, path, **options)
+            .withColumn("_pos", F.col("_mid") - F.min("_mid").over(Window.partitionBy("file_path", "block_start"))).drop("_mid"))
+
+
+def _with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the 1-based line number in the file to a few of the ``lines`` that ``_raw_lines`` read.
 
-    ``monotonically_increasing_id`` is consecutive inside a task, and so inside a split.
+    Only these few are joined with the counts of the splits; no other line is shuffled. The files are read
+    again for the counts, in the same splits as long as the session's parallelism stays the same.
     """
-    raw = (spark.read.options(**options).text(path)
-           .select("value", F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    return raw.withColumn("_pos", F.col("_mid") - F.min("_mid").over(Window.partitionBy("file_path", "block_start"))).drop("_mid")
+    splits = lines.groupBy("file_path", "block_start").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("file_path").orderBy("block_start")) - F.col("_n")
+    shifts = splits.select("file_path", "block_start", (before - F.col("_first") + 1).alias("_shift"))
+    return some.join(shifts, ["file_path", "block_start"]).withColumn("line_number", F.col("_mid") + F.col("_shift"))
 
 
 def read_lines(spark, path: str) -> DataFrame:
@@ -209,9 +223,10 @@ def import_text_tables(spark, files: dict[str, str], specs: dict[str, TableSpec]
     writer = SnapshotWriter(spark, base or Tables(spark, None, empty), out)
     added, refused = {}, []
     for name, path in files.items():
-        parsed = parse_text_lines(read_lines(spark, path), specs[name])
+        lines = _raw_lines(spark, path)
+        parsed = parse_text_lines(lines, specs[name])
         added[name] = writer.append(name, parsed.where("_error IS NULL"))
-        refused.append(parsed.where("_error IS NOT NULL")
+        refused.append(_with_line_numbers(parsed.where("_error IS NOT NULL"), lines)
                        .select(F.lit(name).alias("table_name"), "file_path", "line_number",
                                F.col("value").alias("raw_line"), F.col("_error").alias("reason")))
     refused = spark.read.schema(refused[0].schema).parquet(writer.write_side("quarantine", union_all(refused)))

@@ -13,6 +13,7 @@ from aerobook.sources import layout, text
 from aerobook.sources.snapshots import read_snapshot
 from aerobook.tables import Tables
 from tests.golden import golden
+from tests.helpers import shuffled_rows
 
 
 def test_assign_ids_are_consecutive_in_order_across_partitions(spark):
@@ -138,6 +139,24 @@ def test_import_quarantines_bad_lines_with_line_numbers(spark, tmp_path):
     assert bad == [(2, "field_count"), (3, "cast:flight_id")]
 
 
+def test_import_numbers_refused_lines_without_shuffling_the_others(spark, tmp_path):
+    # Made-up extract in two files, read in many splits; every 500th line has a field too few.
+    (tmp_path / "in").mkdir()
+    for k, n in enumerate((3000, 1700)):
+        (tmp_path / f"in/{k}.txt").write_text("".join(f"{i},1,1" + ",100" * (i % 500 > 0) + ",2021-01-10 10:00:00\n" for i in range(1, n + 1)))
+    out = str(tmp_path / "out")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 8192)
+    try:
+        moved = shuffled_rows(spark, lambda: text.import_text_tables(spark, {"flight": str(tmp_path / "in")}, SPECS, out))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    bad = spark.read.parquet(f"{out}/quarantine.parquet").selectExpr("right(file_path, 5)", "line_number", "raw_line").collect()
+    assert sorted(map(tuple, bad)) == [(f"{k}.txt", i, f"{i},1,1,2021-01-10 10:00:00")
+                                       for k, n in enumerate((3000, 1700)) for i in range(500, n + 1, 500)]
+    assert read_snapshot(spark, out).flight.count() == 4700 - len(bad)
+    assert moved < 500
+
+
 def test_lookup_skips_row_groups_without_the_customer(spark, tmp_path):
     """Ids are even, so an odd one lies between the smallest and largest of every row group but is in none."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS aerobook_lookup_test LOCATION '{tmp_path}/db'")
